@@ -199,3 +199,20 @@ def snapshot_current(states: DataFrame, keys: Sequence[str], snapshot_col: str)
     last = states.select(F.max(snapshot_col).alias("_last"))
     held = states.join(F.broadcast(last), F.col(snapshot_col) == F.col("_last"))
     return held.where(F.col("row").isNotNull()).select(*keys, "row.*", F.col("held_from").alias("last_seen"))
+
+
+def history_to_changes(log: DataFrame, history_id: str, added: str, deleted: str, after: int | None,
+                       grain: str = "id") -> DataFrame:
+    """Distinct ids added or deleted after ``after`` in a history log whose rows carry arrays of
+    ``{message: {id, threadId}}``; ``grain`` is 'id' (messages) or 'threadId' (threads). Each id
+    keeps its last action and the history id it happened at."""
+    def actions(col: str, action: str) -> DataFrame:
+        return log.select(F.col(history_id).cast("bigint").alias("history_id"),
+                          F.explode(F.col(col)).alias("m")).select(
+            "history_id", F.col(f"m.message.{grain}").alias("change_id"), F.lit(action).alias("change"))
+    both = actions(added, "added").unionByName(actions(deleted, "deleted"))
+    if after is not None:
+        both = both.where(F.col("history_id") > F.lit(after))
+    order = F.struct("history_id", F.col("change") == "deleted")
+    return (both.where(F.col("change_id").isNotNull()).groupBy("change_id")
+            .agg(F.max_by("change", order).alias("change"), F.max("history_id").alias("history_id")))

@@ -43,3 +43,20 @@ def most_recent(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     top = df.orderBy(*order).limit(k)
     from pyspark.sql import Window
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def dense_index(df: DataFrame, order: Sequence[str], name: str = "row_index", start: int = 1,
+                partitions: int | None = None) -> DataFrame:
+    """Consecutive row numbers in ``order`` without a single-task window: rows are range
+    partitioned, numbered inside each partition, and offset by the sizes of earlier partitions
+    (one small row per partition)."""
+    from pyspark.sql import Window
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n, *order).withColumn("_p", F.spark_partition_id())
+    local = ranged.withColumn("_l", F.row_number().over(Window.partitionBy("_p").orderBy(*order)))
+    sizes = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (local.join(F.broadcast(offsets.select("_p", "_off")), "_p")
+            .withColumn(name, (F.col("_off") + F.col("_l") + F.lit(start - 1)).cast("long"))
+            .drop("_p", "_l", "_off"))
