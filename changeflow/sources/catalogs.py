@@ -119,3 +119,23 @@ MAILBOX_TABLES = {
     "labels": TableDescriptor("labels", "$.labels", {"id": _f("$.id"), "name": _f("$.name"), "type": _f("$.type")},
                               ["id"], None, "snapshot"),
 }
+
+# A second survey platform: surveys, responses and collectors are cdc on date_modified; pages and
+# questions are snapshots.
+SURVEY_PLATFORM_TABLES = {
+    "surveys": TableDescriptor("surveys", "$.data", {
+        "id": _f("$.id"), "title": _f("$.title"), "response_count": _f("$.response_count", t="bigint"),
+        "date_modified": _f("$.date_modified", t="timestamp")}, ["id"], "date_modified", "cdc"),
+    "survey_responses": TableDescriptor("survey_responses", "$.data", {
+        "id": _f("$.id"), "survey_id": _f("$.survey_id"), "collector_id": _f("$.collector_id"),
+        "response_status": _f("$.response_status"), "date_modified": _f("$.date_modified", t="timestamp")},
+        ["id"], "date_modified", "cdc"),
+    "collectors": TableDescriptor("collectors", "$.data", {
+        "id": _f("$.id"), "survey_id": _f("$.survey_id"), "type": _f("$.type"),
+        "date_modified": _f("$.date_modified", t="timestamp")}, ["id"], "date_modified", "cdc"),
+    "survey_pages": TableDescriptor("survey_pages", "$.data", {
+        "id": _f("$.id"), "survey_id": _f("$.survey_id"), "position": _f("$.position", t="int")}, ["id"], None, "snapshot"),
+    "survey_questions": TableDescriptor("survey_questions", "$.data", {
+        "id": _f("$.id"), "survey_id": _f("$.survey_id"), "page_id": _f("$.page_id"), "heading": _f("$.heading")},
+        ["id"], None, "snapshot"),
+}
