@@ -12,9 +12,8 @@ the steps, and a string that many documents repeat is sorted once.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +23,9 @@ from changeflow.llm.shingles import BASE, BASE_INVERSE, BYTE_VALUE, _power, mix
 LENGTH, RUN = 50, 20
 #: Most string starts that are kept together as one fragment.
 FRAGMENT = 64
-#: The filter of shared anchors has this many bits (16 MB), whatever the input; more anchors than it
-#: can tell apart only let more unique strings through.
-FILTER_BITS = 27
+#: The filter of shared anchors has 2 to this power of bits (8 MB), whatever the input; more anchors
+#: than it can tell apart only let more unique strings through. It is built in slices.
+FILTER_BITS, SLICE_BITS = 26, 18
 
 
 def anchors(data: np.ndarray, length: int = LENGTH, run: int = RUN) -> np.ndarray:
@@ -80,6 +79,26 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _filter_of(shared: DataFrame) -> np.ndarray:
+    """The low bits of all shared anchors as one bitmap, put together from slices that tasks pack."""
+    place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    rows = shared.select(F.shiftright(place, SLICE_BITS).cast("int").alias("slice"), place.bitwiseAND(F.lit((1 << SLICE_BITS) - 1)).cast("int").alias("bit"))
+
+    def pack(batches):
+        slices: dict[int, np.ndarray] = {}
+        for batch in batches:
+            number, bit = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for k in np.unique(number):
+                slices.setdefault(int(k), np.zeros(1 << SLICE_BITS, bool))[bit[number == k]] = True
+        for k, flags in slices.items():
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "flags": pa.array([np.packbits(flags, bitorder="little").tobytes()])})
+
+    out = np.zeros((1 << FILTER_BITS - SLICE_BITS, 1 << SLICE_BITS - 3), np.uint8)
+    for row in rows.repartition("slice").mapInArrow(pack, "slice int, flags binary").toLocalIterator():
+        out[row["slice"]] = np.frombuffer(row["flags"], np.uint8)
+    return out.reshape(-1)
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, begin, end``: byte ranges covered by a string that a smaller ``doc_id`` also has."""
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
@@ -91,12 +110,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return run
 
     shared = map_batches(docs, "anchor long", list_anchors).groupBy("anchor").count().where("count > 1")
-    bit = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    words = (shared.groupBy(F.shiftright(bit, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(anchor & 63 as int))")).alias("bits")).toPandas())  # a fixed size at most
-    flags = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    flags[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    flags = docs.sparkSession.sparkContext.broadcast(flags)
+    flags = docs.sparkSession.sparkContext.broadcast(_filter_of(shared))
 
     def cut():
         known = flags.value
@@ -107,7 +121,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 data = _bytes(text.as_py())
                 begins, ends, found = fragments(data, length)
                 low = found & np.uint64((1 << FILTER_BITS) - 1)
-                keep = (known[(low >> np.uint64(6)).astype(np.int64)] >> (low & np.uint64(63)) & np.uint64(1)).astype(bool)
+                keep = (known[(low >> np.uint64(3)).astype(np.int64)] >> (low & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 begins, ends = begins[keep].tolist(), ends[keep].tolist()
                 out["doc_id"] += [doc_id] * len(begins)
                 out["begin"] += begins
@@ -121,8 +135,6 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def sort():
         def run(batches):
-            import pyarrow as pa
-
             held = pa.Table.from_batches(batches) if (batches := list(batches)) else None
             if held is None or not held.num_rows:
                 return
