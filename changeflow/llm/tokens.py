@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-#: Places that the tokenizer's own word splitting never joins: before a space that starts a word,
-#: and between a letter or digit and a full stop or comma. Encoding the parts one by one therefore
-#: gives the ids of the whole text.
-CUT = re.compile(r"(?= \S)|(?<=[^\W_])(?=[.,])")
+#: A place that the tokenizer's own word splitting never joins: before a space that starts a word.
+#: Encoding the parts one by one therefore gives the ids of the whole text.
+CUT = re.compile(r"(?= \S)")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -21,13 +21,24 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class Shown(dict):
+    """How the tokenizer writes each character's bytes for its model."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(code)))
+        return self[code]
+
+
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering the ids of parts it has seen.
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering the ids of words it has seen.
 
-    The memory is emptied when it holds ``most_parts`` parts, which bounds it at about 200 MB.
+    The memory is emptied when it holds ``most_parts`` words, which bounds it at about 200 MB.
     """
 
-    def __init__(self, path: str, end_id: int, most_parts: int = 800_000):
+    def __init__(self, path: str, end_id: int, most_parts: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -35,22 +46,51 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.end = np.uint32(end_id).astype("<u4").tobytes()
         self.most_parts = most_parts
-        self.known: dict[str, bytes] = {}
+        self.shown = Shown(self.tokenizer)
+        self.known: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, null counting as empty, with the end id after them."""
         out = []
         for i in range(0, len(texts), 256):
-            parts = [CUT.split(t or "") for t in texts[i : i + 256]]
+            some = [t or "" for t in texts[i : i + 256]]
+            words = [t.split(" ") for t in some]
+            heads = self._encoded([w.pop(0) for w in words])
             if len(self.known) > self.most_parts:
                 self.known.clear()
-            new = list(set().union(*parts).difference(self.known))
-            for part, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[part] = np.array(ids.ids, "<u4").tobytes()
+            self._learn(set().union(*words).difference(self.known))
             look = self.known.__getitem__
-            out += [b"".join(map(look, p)) + self.end for p in parts]
+            for text, head, rest in zip(some, heads, words):
+                try:
+                    out.append(b"".join([head, *map(look, rest), self.end]))
+                except TypeError:  # white space follows a space somewhere
+                    out.append(b"".join([*self._encoded(CUT.split(text)), self.end]))
         return out
 
+    def _encoded(self, parts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of a space and each word. What white space begins, or nothing, isn't a word
+        and is known as None. A full stop or comma after a letter or digit is encoded apart."""
+        stems = {w[:-1] for w in words if w[-1:] in (".", ",") and w[-2:-1].isalnum()}
+        plain = [w for w in (words | stems).difference(self.known) if w and not w[0].isspace() and not (w[-1] in ".," and w[-2:-1].isalnum())]
+        letters = [w for w in plain if w.isalpha()]  # one piece of text to the tokenizer, so its model alone will do
+        cut, shown = self.tokenizer.model.tokenize, self.shown
+        for word in letters:
+            ids = [t.id for t in cut(shown[32] + word.translate(shown))]
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        plain = [w for w in plain if w not in self.known]
+        self.known.update(zip(plain, self._encoded([" " + w for w in plain])))
+        marks = dict(zip(".,", self._encoded([".", ","])))
+        for word in words.difference(self.known):
+            if not word or word[0].isspace():
+                self.known[word] = None
+            elif word[:-1] in self.known:
+                self.known[word] = self.known[word[:-1]] + marks[word[-1]]
+            else:
+                self.known[word] = self._encoded([" " + word])[0]
+
 
 @lru_cache(maxsize=1)
 def encoder(path: str, end_id: int = 2) -> Encoder:
