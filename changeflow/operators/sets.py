@@ -49,10 +49,11 @@ def dense_index(df: DataFrame, order: Sequence[str], name: str = "row_index", st
                 partitions: int | None = None) -> DataFrame:
     """Consecutive row numbers in ``order`` without a single-task window: rows are range
     partitioned, numbered inside each partition, and offset by the sizes of earlier partitions
-    (one small row per partition)."""
+    (one small row per partition). The partitioned rows are written to the checkpoint folder once:
+    range borders are sampled, so a second run of the partitioning could deal rows differently."""
     from pyspark.sql import Window
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).withColumn("_p", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_p", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_l", F.row_number().over(Window.partitionBy("_p").orderBy(*order)))
     sizes = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(

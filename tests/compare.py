@@ -19,7 +19,7 @@ def norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (float, decimal.Decimal)):
-        return round(float(v), 6)
+        return float(f"{float(v):.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
