@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def flatten_hierarchy(edges: DataFrame, node: str, parent: str, name: str, max_depth: int = 1000,
+def flatten_hierarchy(edges: DataFrame, node: str, parent: str, name: str,
                       checkpoint_every: int = 8) -> DataFrame:
     """Every node reachable from a root (parent null or '') with parent ('' for roots), depth and
     the '/'-joined names from the root. One join per level, so the work is nodes times depth; the
@@ -21,7 +22,7 @@ def flatten_hierarchy(edges: DataFrame, node: str, parent: str, name: str, max_d
     children = edges.where(~is_root).select(F.col(node).alias("_child"), F.col(parent).alias("_parent"),
                                             F.col(name).alias("_name"))
     out = level
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
         level = (children.join(level.select(F.col("element_webid").alias("_parent"), F.col("path").alias("_ppath")),
                                "_parent")
                  .select(F.col("_child").alias("element_webid"), F.col("_parent").alias("parent_webid"),

@@ -144,8 +144,8 @@ def ad_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
         "date", "pivot", "pivot_value", "impressions", "clicks", "spend")
 
 
-def web_active_users_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of daily active users per property (about 1% relative error)."""
+def web_active_users_approx(spark: SparkSession, root: str, rsd: float = 0.004) -> DataFrame:
+    """HyperLogLog++ estimate of daily active users per property (0.4% standard error, so within 2% in practice)."""
     rows = read_table(spark, root, "web_hits").withColumn("date", F.to_date("event_time"))
     return rows.groupBy("property_id", "date").agg(
         F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("active_users"))
