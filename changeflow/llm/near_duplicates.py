@@ -7,18 +7,22 @@ bring candidates together; a joint likelihood of the registers estimates their s
 clear misses; the full shingle sets then decide.
 
 Documents with equal shingle sets are one class and take part once, so large groups of copies cost
-nothing more. Within a key's group each member meets one centre, never all others; members of groups
-that still hold several components meet again until no link can be missing.
+nothing more. Within a key's group each member first meets one centre. In groups that still hold
+several components, only members outside the largest one look for partners, comparing sketches block
+by block inside tasks; the best partners are confirmed first, so that few pairs are left when the rest
+follow and no link can be missing.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.frames import components, map_batches, saved, table
 from changeflow.llm.shingles import mix, shingle_sets
+from changeflow.session import ship_package
 
 #: 42 bands of 6 registers miss a pair of similarity 0.8 about once in a million.
 BAND_ROWS, BANDS = 6, 42
@@ -27,6 +31,10 @@ REGISTERS = BAND_ROWS * BANDS
 SPACING, RATE = 1.1, 20.0
 #: An estimate this far below the threshold (4 standard errors) rules a pair out.
 ESTIMATE_MARGIN = 0.1
+#: Members of one group that a task compares with the group's outsiders.
+BLOCK_ROWS = 2000
+#: Partners that each outsider has confirmed before all others follow.
+FIRST_PARTNERS = 3
 
 
 def sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -92,6 +100,49 @@ def _likely(pairs: DataFrame, sketched: DataFrame, floor: float) -> DataFrame:
     return map_batches(both, "a long, b long, similarity double", make).where(F.col("similarity") >= floor)
 
 
+def _apart(members: DataFrame, sketched: DataFrame, found: DataFrame, percent: int, most: int | None) -> DataFrame:
+    """Pairs ``a, b`` of one group but different components whose sketches allow a link.
+
+    ``most`` keeps each outsider's most similar partners of a block only; ``None`` keeps all.
+    """
+    placed = members.join(found, F.col("id") == F.col("node"), "left").select(
+        "band", "place", "id", F.coalesce("component", "id").alias("component"))
+    groups = (placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
+              .agg(F.max(F.struct("n", "component")).getField("component").alias("main"),
+                   F.ceil(F.sum("n") / BLOCK_ROWS).cast("int").alias("blocks"), F.count("*").alias("parts")).where("parts > 1"))
+    home = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    outside = F.col("component") != F.col("main")
+    blocks = F.when(outside, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(home))
+    rows = (placed.join(groups, "band").select("band", "place", "id", "component", outside.alias("outside"), home.alias("home"),
+                                               F.explode(blocks).alias("block"))
+            .join(sketched, "id").select("band", "block", "place", "id", "component", "outside",
+                                         (F.col("home") == F.col("block")).alias("home"), "n_shingles", "registers"))
+    ship_package(members.sparkSession)
+    least = percent / 100
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, component, n = (group[c].to_numpy() for c in ("id", "component", "n_shingles"))
+        outside, home = (group[c].to_numpy() for c in ("outside", "home"))
+        registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        place, pairs = group["place"][0].as_py(), []
+        for x in np.flatnonzero(outside):
+            near = np.minimum(n, n[x]) >= least * np.maximum(n, n[x])
+            y = np.flatnonzero(home & (component != component[x]) & (~outside | (ids > ids[x])) & near)
+            # Pairs that share an earlier band meet there.
+            same = (registers[y, : place * BAND_ROWS] == registers[x, : place * BAND_ROWS]).reshape(len(y), place, BAND_ROWS)
+            y = y[~same.all(axis=2).any(axis=1)]
+            if len(y):
+                likely = joint_similarity(registers[y], np.broadcast_to(registers[x], (len(y), REGISTERS)), n[y].astype(float), np.full(len(y), float(n[x])))
+                best = np.argsort(-likely, kind="stable")[:most]
+                y = y[best[likely[best] >= least - ESTIMATE_MARGIN]]
+                pairs.append(np.stack([np.minimum(ids[y], ids[x]), np.maximum(ids[y], ids[x])]))
+        a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+        return pa.table([a, b], schema=schema)
+
+    return rows.groupBy("band", "block").applyInArrow(compare, "a long, b long").distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets reach the threshold."""
     side = lambda s: texts.select(F.col("doc_id").alias(s), F.col("text").alias(f"t_{s}"))
@@ -128,9 +179,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     classes = linkable.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("id"))
     sketched = saved(classes.select("id").join(linkable.withColumnRenamed("doc_id", "id"), "id").dropDuplicates(["id"])
                      .select("id", "n_shingles", "registers"), "classes")
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
-        i, F.substring("registers", i * BAND_ROWS + 1, F.lit(BAND_ROWS)))))
-    bands = sketched.select("id", band.alias("band"))
+    bands = sketched.select("id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
+        i, F.substring("registers", i * BAND_ROWS + 1, F.lit(BAND_ROWS))))).alias("place", "band"))
     groups = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(bands.join(groups, "band"), "bands")
     # A group's centre is its member with the most company over all bands: the text others stem from.
@@ -144,17 +194,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = saved(_confirmed(likely, _texts_of(docs, likely), width, percent), "pairs")
     found = components(links)
 
-    # Members of one group that are still apart: the rest of the pairs that a link may join.
-    placed = members.join(found, F.col("id") == F.col("node"), "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = saved(placed.join(mixed.select("band"), "band"), "bands")
-    other = placed.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-    apart = (placed.withColumnRenamed("id", "a").join(other, "band").where("a < b and component <> other")
-             .select("a", "b").distinct().join(likely, ["a", "b"], "left_anti"))
-    rest = saved(_likely(apart, sketched, floor), "candidates")
-    more = saved(_confirmed(rest, _texts_of(docs, rest), width, percent), "pairs")
-    found = components(links.union(more))
+    # Centres have met all of their group.
+    others = saved(members.join(centres, "band").where("id <> centre").select("band", "place", "id"), "bands")
+    tried = likely.select("a", "b")
+    for most in (FIRST_PARTNERS, None):
+        rest = saved(_apart(others, sketched, found, percent, most).join(tried, ["a", "b"], "left_anti"), "candidates")
+        links = links.union(saved(_confirmed(rest, _texts_of(docs, rest), width, percent), "pairs"))
+        found, tried = components(links), tried.union(rest)
 
     joined = (classes.join(found, F.col("id") == F.col("node"), "left")
               .select("key_a", "key_b", F.coalesce("component", "id").alias("component")))
