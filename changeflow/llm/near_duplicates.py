@@ -129,9 +129,11 @@ def _apart(members: DataFrame, sketched: DataFrame, found: DataFrame, percent: i
         for x in np.flatnonzero(outside):
             near = np.minimum(n, n[x]) >= least * np.maximum(n, n[x])
             y = np.flatnonzero(home & (component != component[x]) & (~outside | (ids > ids[x])) & near)
-            # Pairs that share an earlier band meet there.
-            same = (registers[y, : place * BAND_ROWS] == registers[x, : place * BAND_ROWS]).reshape(len(y), place, BAND_ROWS)
-            y = y[~same.all(axis=2).any(axis=1)]
+            same = registers[y] == registers[x]
+            # Far too few equal registers spare the estimate; pairs that share an earlier band meet there.
+            close = np.count_nonzero(same, axis=1) >= (least - 2 * ESTIMATE_MARGIN) * REGISTERS
+            y, same = y[close], same[close, : place * BAND_ROWS]
+            y = y[~same.reshape(len(y), place, BAND_ROWS).all(axis=2).any(axis=1)]
             if len(y):
                 likely = joint_similarity(registers[y], np.broadcast_to(registers[x], (len(y), REGISTERS)), n[y].astype(float), np.full(len(y), float(n[x])))
                 best = np.argsort(-likely, kind="stable")[:most]
