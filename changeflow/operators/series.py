@@ -58,7 +58,8 @@ def interpolate_grid(points: DataFrame, key: str, ts: str, value: str, start: da
     both = summary.unionByName(grid, allowMissingColumns=True)
     w = Window.partitionBy(key).orderBy("_cell", "_kind")
     prev = F.last("_last", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    nxt = F.first("_first", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+    back = Window.partitionBy(key).orderBy(F.desc("_cell"), F.desc("_kind"))
+    nxt = F.last("_first", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
     at = F.timestamp_micros(start_us + F.col("_cell") * F.lit(step))
     probed = both.select(key, "_cell", "_kind", prev.alias("p"), nxt.alias("q")).where(F.col("_kind") == 0)
     probed = probed.withColumn(ts, at)

@@ -47,11 +47,14 @@ def fill_from_neighbours(
         seg_frame = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
         across = F.last("_edge", ignorenulls=True).over(seg_frame)
     elif direction == "backward":
-        frame = w.rowsBetween(0 if include_current else 1, Window.unboundedFollowing)
-        within = F.first("_val", ignorenulls=True).over(frame)
+        # Looking back along the reversed order keeps a running value; a frame that ends at the last
+        # row would be computed anew for every row.
+        back = Window.partitionBy(*keys, SEG).orderBy(*[o.desc() for o in order])
+        frame = back.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+        within = F.last("_val", ignorenulls=True).over(frame)
         summary_value = F.min_by("_val", F.when(F.col("_val").isNotNull(), order_struct))
-        seg_frame = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(1, Window.unboundedFollowing)
-        across = F.first("_edge", ignorenulls=True).over(seg_frame)
+        seg_frame = Window.partitionBy(*keys).orderBy(F.col(SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        across = F.last("_edge", ignorenulls=True).over(seg_frame)
     else:
         raise ValueError("direction must be 'forward' or 'backward'")
 
