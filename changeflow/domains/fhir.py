@@ -181,3 +181,29 @@ def national_profile_columns(v: Column, number_system: str = NATIONAL_NUMBER_SYS
         first_match(arr(v, "extension"), "url", ethnic_url,
                     lambda x: s(x, "valueCodeableConcept", "coding", 0, "code")).alias("ethnic_category"),
     ]
+
+
+def reference_id(reference: Column) -> Column:
+    """The id a reference ends with."""
+    return F.substring_index(reference, "/", -1)
+
+
+def coverage_columns(v: Column) -> list[Column]:
+    """Who is insured by whom. Period ends stay text, as FHIR allows partial dates."""
+    payors = F.transform(arr(v, "payor"), lambda p: s(p, "reference"))
+    return [
+        s(v, "status").alias("status"), reference_id(s(v, "beneficiary", "reference")).alias("beneficiary_id"),
+        s(v, "subscriberId").alias("subscriber_id"), F.filter(payors, lambda p: p.isNotNull()).alias("payors"),
+        F.try_variant_get(v, path("order"), "bigint").alias("coverage_order"),
+        s(v, "period", "start").alias("period_start"), s(v, "period", "end").alias("period_end"),
+    ]
+
+
+def report_columns(v: Column) -> list[Column]:
+    """A diagnostic report with the references of its results as ``results``."""
+    return [
+        s(v, "status").alias("status"), first_coding_code(v, "code").alias("code"),
+        reference_id(s(v, "subject", "reference")).alias("patient_id"), ts(v, "issued").alias("issued"),
+        s(v, "conclusion").alias("conclusion"),
+        F.transform(arr(v, "result"), lambda r: reference_id(s(r, "reference"))).alias("results"),
+    ]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.domains import fhir
 from changeflow.operators.incremental import check_cursor_contract
+from changeflow.session import checkpoint_root
 from changeflow.sources.landed import read_table
 
 
@@ -106,3 +108,49 @@ def fhir_cursor_contract_check(spark: SparkSession, root: str,
     entries = bundles.select("bundle_id", F.explode_outer(F.try_variant_get(body, "$.entry", "array<variant>")).alias("e"))
     updated = F.try_to_timestamp(F.try_variant_get("e", "$.resource.meta.lastUpdated", "string"))
     return check_cursor_contract(entries.withColumn("_u", updated), ["bundle_id"], F.col("_u"), since)
+
+
+def accepted(resources: DataFrame, resource_type: str) -> DataFrame:
+    """Current resources of one type. Those without id or lastUpdated are written to a quarantine
+    folder of this run below the shared work folder, with the reason."""
+    rows = resources.where(F.col("resource_type") == resource_type)
+    reason = F.when(F.col("id").isNull(), "no_id").otherwise("no_last_updated")
+    folder = f"{checkpoint_root(rows.sparkSession)}/fhir-quarantine-{uuid4().hex}/{resource_type}"
+    fhir.quarantined(rows).withColumn("reason", reason).write.parquet(folder)
+    return fhir.current_resources(rows)
+
+
+def page_resources(spark: SparkSession, root: str) -> DataFrame:
+    """Resources in the bundles of successful API pages."""
+    pages = read_table(spark, root, "api_pages").where((F.col("source") == "fhir") & (F.col("status") == 200))
+    return fhir.bundle_resources(pages.select(F.col("page_id").alias("bundle_id"), "fetched_at", "body"))
+
+
+def coverage(resources: DataFrame) -> DataFrame:
+    """Typed Coverage rows, one per id."""
+    return accepted(resources, "Coverage").select("id", "last_updated", *fhir.coverage_columns(F.try_parse_json("raw_json")))
+
+
+def diagnostic_reports(resources: DataFrame, observations: DataFrame) -> DataFrame:
+    """One row per report and listed result, with the observation's code and measured value; a report
+    without results has one row with null ``result_no``."""
+    v = F.try_parse_json("raw_json")
+    reports = (accepted(resources, "DiagnosticReport")
+               .select(F.col("id").alias("report_id"), "last_updated", *fhir.report_columns(v))
+               .select("*", F.posexplode_outer("results").alias("result_no", "observation_id")))
+    measured = accepted(observations, "Observation").select(
+        F.col("id").alias("observation_id"), fhir.first_coding_code(v, "code").alias("observation_code"),
+        F.try_variant_get(v, "$.valueQuantity.value", "double").alias("value"))
+    return reports.join(measured, "observation_id", "left").select(
+        "report_id", "result_no", "last_updated", "status", "code", "patient_id", "issued", "conclusion",
+        "observation_id", "observation_code", "value")
+
+
+def fhir_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Who is insured by whom, in which order and period, from landed API pages."""
+    return coverage(page_resources(spark, root))
+
+
+def fhir_diagnostic_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnostic reports from landed API pages with the observations of the landed bundles."""
+    return diagnostic_reports(page_resources(spark, root), fhir.bundle_resources(read_table(spark, root, "fhir_bundles")))

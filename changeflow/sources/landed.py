@@ -35,6 +35,8 @@ SCHEMAS = {
     "channel_messages": "message_id string, team_id string, channel_id string, reply_to_id string, "
                         "created_at timestamp, last_modified_at timestamp, deleted_at timestamp, "
                         "from_name string, body_html string, importance string",
+    "api_pages": "page_id bigint, source string, resource string, scope string, request_url string, run_at timestamp, "
+                 "fetched_at timestamp, status int, body string",
 }
 
 
