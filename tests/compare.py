@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 from collections import Counter
 
@@ -39,8 +40,22 @@ def duck_rows(root: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+def close(a, b) -> bool:
+    """Equal but for float noise, which rounding may put on either side of an edge."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1.1e-8)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(close, a, b))
+    return a == b
+
+
 def assert_same(spark_rows, duck, columns=None):
     a = Counter(tuple(norm(x) for x in r) for r in spark_rows)
     b = Counter(tuple(norm(x) for x in r) for r in duck)
-    missing, extra = b - a, a - b
-    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+    missing, extra = list((b - a).elements()), list((a - b).elements())
+    for row in list(missing):
+        twin = next((e for e in extra if close(row, e)), None)
+        if twin is not None:
+            missing.remove(row)
+            extra.remove(twin)
+    assert not missing and not extra, f"missing {missing[:3]} extra {extra[:3]}"
