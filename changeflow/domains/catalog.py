@@ -18,7 +18,7 @@ TYPE_MAP = {
 }
 # Column names that mark a table as incrementally readable (cdc) when present.
 CURSOR_COLUMNS = ["updatedAt", "updated_at", "lastModifiedDateTime", "lastModifiedDate", "Modified_Time",
-                  "hs_lastmodifieddate", "date_modified"]
+                  "hs_lastmodifieddate", "date_modified", "lastModifiedOn"]
 
 
 def from_json_descriptors(df: DataFrame, table_col: str, body_col: str) -> DataFrame:
