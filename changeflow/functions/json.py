@@ -34,6 +34,23 @@ def is_object_text(text: Column) -> Column:
     return F.coalesce(text.rlike(OBJECT_START) & parse(text).isNotNull(), F.lit(False))
 
 
+#: Strings (first group) and numbers (second group) of a JSON text.
+SCALARS = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d[\d.eE+-]*+)'
+
+
+def parse_as_written(text: Column) -> Column:
+    """Variant whose numbers are strings after a U+0001 mark, so that their digits stay as written.
+    ``text`` must be valid JSON; read the result with ``canonical``."""
+    split = F.regexp_replace(text, SCALARS, "$1\x01$2\x02")
+    strings = F.replace(split, F.lit("\x01\x02"), F.lit(""))
+    return parse(F.replace(F.replace(strings, F.lit("\x01"), F.lit('"\\u0001')), F.lit("\x02"), F.lit('"')))
+
+
+def canonical(v: Column) -> Column:
+    """JSON text of a variant from ``parse_as_written``: sorted keys, no white space, numbers as written."""
+    return F.regexp_replace(F.to_json(v), r'"\\u0001([\d.eE+-]+)"', "$1")
+
+
 def get(v: Column, p: str, type_: str = "string") -> Column:
     """Typed value at a path; null when absent, JSON null or not castable."""
     return F.try_variant_get(v, p, type_)

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from changeflow.functions.coerce import try_cast
 
 from changeflow.functions import coerce
-from changeflow.functions.json import is_object_text, parse, path, scalar_text, sub, text_value, kind, get
+from changeflow.functions.json import canonical, get, is_object_text, kind, parse, parse_as_written, path, scalar_text, sub, text_value
 from changeflow.functions.times import decode_source_time
 from changeflow.operators import changes as ch
 from changeflow.operators import incremental as inc
 from changeflow.operators.shape import leaf_paths, path_prefixes
 from changeflow.sources.landed import read_table
+from changeflow.sources.tables import stored
 
 KEYS = ["object_type", "record_id"]
 OBJECT_TYPES = ["contacts", "companies", "deals", "tickets"]
@@ -117,20 +118,38 @@ def history(changes: DataFrame, deletes: DataFrame | None) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs: merges
 
-def crm_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """Current-state (type 1) table of every CRM record, deletes of all three kinds applied."""
+def _current(spark: SparkSession, root: str) -> DataFrame:
     return current_state(changes_table(spark, root), deletes_table(spark, root))
 
 
-def crm_history(spark: SparkSession, root: str) -> DataFrame:
-    """Type 2 table: every version of each record with its ``[valid_from, valid_to)`` range."""
-    return history(changes_table(spark, root), deletes_table(spark, root))
+def crm_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current-state (type 1) table of every CRM record, deletes of all three kinds applied. Rows that
+    cannot be applied are written to a quarantine table with their reason."""
+    stored(split_quarantine(changes_table(spark, root))[1], "crm-quarantine")
+    return stored(_current(spark, root), "crm-current")
+
+
+def crm_history(spark: SparkSession, root: str, previous: DataFrame | None = None, late: DataFrame | None = None) -> DataFrame:
+    """Type 2 table: every version of each record with its ``[valid_from, valid_to)`` range.
+
+    Rows that cannot be applied are written to a quarantine table with their reason. Given the
+    ``previous`` table and the keys of ``late`` changes that have landed since, only the versions of
+    those keys are built again."""
+    changes, deletes = changes_table(spark, root), deletes_table(spark, root)
+    stored(split_quarantine(changes)[1], "crm-quarantine")
+    if previous is None or late is None:
+        return stored(history(changes, deletes), "crm-history")
+    touched = late.select(*KEYS).distinct()
+    fresh = history(changes.join(touched, KEYS, "left_semi"), deletes.join(touched, KEYS, "left_semi"))
+    return stored(previous.join(touched, KEYS, "left_anti").unionByName(fresh), "crm-history")
 
 
 def crm_change_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every change row that cannot be applied, with its reason (repeated rows each count)."""
-    _, bad = split_quarantine(changes_table(spark, root))
-    return bad.select("change_id", "record_id", "reason")
+    """Every change row that cannot be applied, with its reason (repeated rows each count). Good and bad
+    rows are written apart in one pass."""
+    tagged = changes_table(spark, root).withColumn("reason", quarantine_reason())
+    written = stored(tagged.withColumn("quarantined", F.col("reason").isNotNull()), "crm-changes", "quarantined")
+    return written.where("quarantined").select("change_id", "record_id", "reason")
 
 
 def _upserts_only(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +173,7 @@ def crm_upsert_history(spark: SparkSession, root: str) -> DataFrame:
 
 def crm_state_as_of(spark: SparkSession, root: str, at: datetime = _utc(2025, 4, 15)) -> DataFrame:
     """Each record as it stood at ``at``, from the history table."""
-    return ch.as_of(crm_history(spark, root), KEYS, at).select(*KEYS, "valid_from", "change_id", "payload")
+    return ch.as_of(history(changes_table(spark, root), deletes_table(spark, root)), KEYS, at).select(*KEYS, "valid_from", "change_id", "payload")
 
 
 def crm_archived_deletes(spark: SparkSession, root: str, since: datetime = _utc(2025, 4, 1)) -> DataFrame:
@@ -175,9 +194,10 @@ def inline_delete_feeds(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def crm_inline_delete_split(spark: SparkSession, root: str) -> DataFrame:
-    """Both feeds of the inline delete split, each change exactly once."""
+    """Delete and upsert feeds of the inline delete split, written as two folders; together they hold
+    each change exactly once."""
     deletes, upserts = inline_delete_feeds(changes_table(spark, root))
-    return deletes.unionByName(upserts)
+    return stored(deletes, "crm-delete-feed").unionByName(stored(upserts, "crm-upsert-feed"))
 
 
 # ---------------------------------------------------------------- jobs: payload shaping
@@ -207,7 +227,7 @@ def crm_association_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def record_company_links(spark: SparkSession, root: str) -> DataFrame:
     """Bridge table between current records and their associated companies."""
-    current = crm_current_state(spark, root)
+    current = _current(spark, root)
     links = current.select(*KEYS, F.explode(company_ids(parse(F.col("payload")))).alias("company_id"))
     return (links.where(F.col("company_id").isNotNull()).distinct()
             .select(F.concat_ws("_", "record_id", "company_id").alias("link_id"), *KEYS, "company_id"))
@@ -242,11 +262,11 @@ def crm_flatten_paths(spark: SparkSession, root: str) -> DataFrame:
 def crm_serialize_nested(spark: SparkSession, root: str) -> DataFrame:
     """Open-ended subtrees as canonical JSON text next to the raw record text."""
     rows = changes_table(spark, root).where(is_object_text(F.col("payload"))).select(
-        "change_id", "record_id", "payload", parse(F.col("payload")).alias("v"))
+        "change_id", "record_id", "payload", parse_as_written(F.col("payload")).alias("v"))
     return rows.select(
         "change_id", "record_id",
-        F.to_json(sub(F.col("v"), path("properties"))).alias("properties_json"),
-        F.to_json(sub(F.col("v"), path("associations"))).alias("associations_json"),
+        canonical(sub(F.col("v"), path("properties"))).alias("properties_json"),
+        canonical(sub(F.col("v"), path("associations"))).alias("associations_json"),
         F.col("payload").alias("raw_json"),
     ).dropDuplicates(["change_id"])
 
@@ -402,7 +422,8 @@ def conform_contacts(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def conform_crm_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Contact payloads conformed to the declared typed schema; failing rows are quarantined."""
-    good, _ = conform_contacts(changes_table(spark, root))
+    good, bad = conform_contacts(changes_table(spark, root))
+    stored(bad, "contacts-quarantine")
     return good.dropDuplicates(["change_id"]).select(
         "change_id", "record_id", *CONTACT_FIELDS, "is_subscribed", "birthdate", "num_employees",
         "last_activity", "address")
@@ -427,7 +448,7 @@ DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 def deal_stage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count and amount of current deals by stage, after changes and deletes are applied."""
-    deals = crm_current_state(spark, root).where(F.col("object_type") == "deals")
+    deals = _current(spark, root).where(F.col("object_type") == "deals")
     v = parse(F.col("payload"))
     stage = F.lower(F.trim(scalar_text(v, path("properties", "dealstage"))))
     node = sub(v, path("properties", "amount"))
@@ -489,8 +510,8 @@ def catch_up(spark: SparkSession, changes: DataFrame, deletes: DataFrame, work_d
 
     Each round reads the rows past the saved offset up to the batch bound (equal cursors never
     split), writes their type 1 winners to ``work_dir/log/batch_no=<n>``, then persists the new
-    offset and the round's row count to ``work_dir/offsets/batch_no=<n>``. A rerun skips rounds
-    whose offset is already saved. Returns (round log, current-state table with deletes applied).
+    offset and the round's row count to ``work_dir/offsets/batch_no=<n>``. ``work_dir`` is a new
+    folder for each run. Returns (round log, current-state table with deletes applied).
     """
     offsets_dir, log_dir = f"{work_dir}/offsets", f"{work_dir}/log"
     offset, batch_no = None, 0
@@ -524,10 +545,12 @@ def _merge_log_with_deletes(log: DataFrame, deletes: DataFrame) -> DataFrame:
 
 
 def crm_incremental_catchup(spark: SparkSession, root: str, max_records: int = 5000) -> DataFrame:
-    """Bounded catch-up of the CRM target from an empty offset: one logged row per round."""
+    """Bounded catch-up of the CRM target from an empty offset: one logged row per round. The merged
+    table is written once the last round is done."""
     from uuid import uuid4
 
     from changeflow.session import checkpoint_root
     work = f"{checkpoint_root(spark)}/crm_catchup-{uuid4().hex}"
-    rounds, _ = catch_up(spark, changes_table(spark, root), deletes_table(spark, root), work, max_records)
+    rounds, merged = catch_up(spark, changes_table(spark, root), deletes_table(spark, root), work, max_records)
+    stored(merged, "crm-current")
     return rounds

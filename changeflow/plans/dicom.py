@@ -10,6 +10,7 @@ from changeflow.domains import dicom
 from changeflow.operators.relate import inherit_from_parent
 from changeflow.sources.landed import read_table
 from changeflow.sources.shards import shard_by_weight
+from changeflow.sources.tables import stored
 
 
 def _level(spark, root, level):
@@ -24,7 +25,11 @@ def _latest(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
 
 
 def dicom_studies(spark: SparkSession, root: str) -> DataFrame:
-    """Typed study table: first values, every modality, preferred person-name form."""
+    """Typed study table, written: first values, every modality, preferred person-name form."""
+    return stored(_studies(spark, root), "dicom-studies")
+
+
+def _studies(spark: SparkSession, root: str) -> DataFrame:
     v = F.col("v")
     t = dicom.STUDY_TAGS
     rows = _level(spark, root, "study").select(
@@ -57,7 +62,7 @@ def dicom_series(spark: SparkSession, root: str) -> DataFrame:
     )
     series = _latest(rows, "series_instance_uid", ["study_instance_uid", "modality", "series_description",
                                                    "body_part_examined", "series_date", "series_number"])
-    studies = dicom_studies(spark, root).select("study_instance_uid", "study_date")
+    studies = _studies(spark, root).select("study_instance_uid", "study_date")
     return series.join(studies, "study_instance_uid", "left").select(
         "series_instance_uid", "study_instance_uid", "study_date", "modality", "series_description",
         "body_part_examined", "series_date", "series_number")
@@ -77,7 +82,7 @@ def dicom_instances(spark: SparkSession, root: str) -> DataFrame:
                                               "content_date", "instance_number"])
     series = dicom_series(spark, root).select("series_instance_uid", "study_instance_uid")
     with_study = inherit_from_parent(inst, series, "series_instance_uid", ["study_instance_uid"])
-    studies = dicom_studies(spark, root).select(F.col("study_instance_uid").alias("_suid"), "study_date")
+    studies = _studies(spark, root).select(F.col("study_instance_uid").alias("_suid"), "study_date")
     dated = with_study.join(studies, with_study["study_instance_uid"] == studies["_suid"], "left").drop("_suid")
     filled = dated.withColumn("content_date", F.coalesce(F.nullif("content_date", F.lit("")), "study_date"))
     return filled.select("sop_instance_uid", "series_instance_uid", "study_instance_uid", "sop_class_uid",
@@ -86,7 +91,7 @@ def dicom_instances(spark: SparkSession, root: str) -> DataFrame:
 
 def dicom_study_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
     """Studies spread over read shards of similar total weight (instance count, at least 1)."""
-    studies = dicom_studies(spark, root).select("study_instance_uid")
+    studies = _studies(spark, root).select("study_instance_uid")
     counts = (dicom_instances(spark, root).groupBy("study_instance_uid")
               .agg(F.count_distinct("sop_instance_uid").alias("_n")))
     weighted = studies.join(counts, "study_instance_uid", "left").select(

@@ -12,6 +12,7 @@ from changeflow.domains import fhir
 from changeflow.operators.incremental import check_cursor_contract
 from changeflow.session import checkpoint_root
 from changeflow.sources.landed import read_table
+from changeflow.sources.tables import stored
 
 
 def fhir_resources(spark: SparkSession, root: str) -> DataFrame:
@@ -25,16 +26,15 @@ def current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fhir_current_resources(spark: SparkSession, root: str) -> DataFrame:
-    """Current row per (resource_type, id), sequenced by lastUpdated."""
-    return current(spark, root).select("resource_type", "id", "last_updated", "bundle_id", "position", "raw_json")
-
-
-def per_type_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """One current table per listed resource type, plus ``other`` for unlisted types."""
-    cur = current(spark, root)
-    tables = {t: cur.where(F.col("resource_type") == t) for t in fhir.LISTED_TYPES}
-    tables["other"] = cur.where(~F.col("resource_type").isin(*fhir.LISTED_TYPES)).select(*fhir.COMMON_COLUMNS)
-    return tables
+    """Current row per (resource_type, id), sequenced by lastUpdated.
+
+    Each listed resource type is written to a table folder of its own and all others to the folder
+    ``other``; resources without id or lastUpdated go to a quarantine table."""
+    resources = fhir.bundle_resources(read_table(spark, root, "fhir_bundles"))
+    stored(fhir.quarantined(resources), "fhir-quarantine")
+    kind = F.when(F.col("resource_type").isin(*fhir.LISTED_TYPES), F.col("resource_type")).otherwise("other")
+    tables = stored(fhir.current_resources(resources).withColumn("table_name", kind), "fhir-resources", "table_name")
+    return tables.select("resource_type", "id", "last_updated", "bundle_id", "position", "raw_json")
 
 
 def _typed(spark, root, types, builder, with_type=False):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.text import html_preview
 from changeflow.operators.sets import most_recent
 from changeflow.sources.landed import read_table
+from changeflow.sources.tables import stored
 
 COLUMNS = ["message_id", "team_id", "channel_id", "reply_to_id", "created_at", "last_modified_at",
            "from_name", "body_html", "importance"]
@@ -22,14 +23,21 @@ def current_messages(messages: DataFrame) -> DataFrame:
     return latest.select("message_id", "w.*").where(F.col("deleted_at").isNull()).select(*COLUMNS)
 
 
-def channel_messages_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current message table keyed by message id, inline delete markers applied."""
+def _current(spark: SparkSession, root: str) -> DataFrame:
     return current_messages(read_table(spark, root, "channel_messages"))
 
 
+def channel_messages_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current message table keyed by message id, inline delete markers applied. The newest change of
+    each channel is saved, from which the next run can go on."""
+    messages = read_table(spark, root, "channel_messages")
+    stored(messages.groupBy("team_id", "channel_id").agg(F.max("last_modified_at").alias("cursor")), "message-cursors")
+    return stored(current_messages(messages), "messages")
+
+
 def channel_activity_top20(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The most active channels by top-level message count, with first and last message times."""
-    top = channel_messages_current(spark, root).where(F.col("reply_to_id").isNull())
+    top = _current(spark, root).where(F.col("reply_to_id").isNull())
     groups = top.groupBy("team_id", "channel_id").agg(
         F.count(F.lit(1)).alias("messages"), F.min("created_at").alias("first_message"),
         F.max("created_at").alias("last_message"))
@@ -38,7 +46,7 @@ def channel_activity_top20(spark: SparkSession, root: str, k: int = 20) -> DataF
 
 
 def _threads(spark, root):
-    cur = channel_messages_current(spark, root)
+    cur = _current(spark, root)
     parents = cur.where(F.col("reply_to_id").isNull()).select(
         F.col("message_id").alias("parent_id"), F.col("team_id").alias("_pteam"),
         F.col("channel_id").alias("_pchannel"))
@@ -59,7 +67,7 @@ def reply_threads_top10(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 def recent_messages_preview(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The newest current messages with a plain-text preview of the body."""
-    cur = channel_messages_current(spark, root)
+    cur = _current(spark, root)
     ranked = most_recent(cur, [F.desc("created_at"), F.asc("message_id")], k)
     return ranked.select("rank", "message_id", "created_at", "from_name", html_preview(F.col("body_html")).alias("preview"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import changes as ch
 from changeflow.sources.landed import read_table
+from changeflow.sources.tables import stored
 
 KEY = ["product_id"]
 VALUES = ["name", "price", "category", "currency"]
@@ -23,9 +24,13 @@ def states(snapshots: DataFrame) -> DataFrame:
 
 def product_snapshot_current(spark: SparkSession, root: str) -> DataFrame:
     """Current catalog after every snapshot is applied; keys repeated inside a snapshot keep their
-    prior state, and a snapshot that never landed is never applied as an empty one."""
-    cur = ch.snapshot_current(states(_snapshots(spark, root)), KEY, "snapshot_no")
-    return cur.select(*KEY, *VALUES, F.col("last_seen").cast("int"))
+    prior state and are written to a quarantine table; a snapshot that never landed is never applied
+    as an empty one."""
+    snapshots = _snapshots(spark, root)
+    repeated = snapshots.groupBy("snapshot_no", *KEY).agg(F.count("*").alias("rows")).where("rows > 1")
+    stored(repeated, "product-quarantine")
+    cur = ch.snapshot_current(states(snapshots), KEY, "snapshot_no")
+    return stored(cur.select(*KEY, *VALUES, F.col("last_seen").cast("int")), "products")
 
 
 def product_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -41,5 +46,6 @@ def product_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     diff = ch.snapshot_changes(states(snaps), KEY, "snapshot_no", VALUES).join(F.broadcast(taken), "snapshot_no")
     w = Window.partitionBy(*KEY).orderBy("snapshot_no")
     with_end = diff.withColumn("valid_to", F.lead("taken_at").over(w))
-    return with_end.where(F.col("change") != "delete").select(
+    versions = with_end.where(F.col("change") != "delete").select(
         *KEY, F.col("taken_at").alias("valid_from"), "valid_to", *[F.col(f"row.{v}").alias(v) for v in VALUES])
+    return stored(versions, "product-history")

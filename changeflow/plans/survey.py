@@ -10,6 +10,7 @@ from changeflow.functions.text import snake_case
 from changeflow.operators.incremental import scoped_cursors
 from changeflow.operators.sets import distinct_records
 from changeflow.sources.landed import read_table
+from changeflow.sources.tables import stored
 
 
 def _responses(spark, root):
@@ -17,7 +18,10 @@ def _responses(spark, root):
 
 
 def survey_answers(spark: SparkSession, root: str) -> DataFrame:
-    """One answer row per response and question, choice and text parts combined."""
+    """One answer row per response and question, choice and text parts combined. The responses with
+    their metadata as typed columns, and the newest recorded time of each survey, are written beside."""
+    stored(survey_response_metadata(spark, root), "survey-responses")
+    stored(survey_scoped_cursors(spark, root), "survey-cursors")
     return survey.answers(_responses(spark, root)).select(
         "survey_id", "response_key", "question", "choice_id", "choice_text", "text_entry")
 
