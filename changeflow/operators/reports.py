@@ -33,9 +33,19 @@ METRICS = {
                                                           .cast("decimal(38,6)")), 2), F.lit(0)).cast("decimal(20,2)"),
     "engaged_sessions": lambda: F.count_distinct(F.when(F.col("event_name") == "user_engagement", F.col("session_id"))),
     "new_users": lambda: F.count_distinct(F.when(F.col("event_name") == "first_visit", F.col("user_pseudo_id"))),
+    "engagement_seconds": lambda: F.coalesce(F.sum("engagement_time_msec") / 1000, F.lit(0.0)),
+    "views_per_session": lambda: F.try_divide(F.count_if(F.col("event_name") == "page_view"), F.count_distinct("session_id")),
+    "item_viewers": lambda: _users_with("view_item"),
+    "cart_users": lambda: _users_with("add_to_cart"),
+    "checkout_users": lambda: _users_with("begin_checkout"),
+    "purchasers": lambda: _users_with("purchase"),
 }
 
 
+def _users_with(event: str) -> Column:
+    return F.count_distinct(F.when(F.col("event_name") == event, F.col("user_pseudo_id")))
+
+
 def metric_report(hits: DataFrame, dimensions: Sequence[str | Column], metrics: Sequence[str], start: date, end: date,
                   date_col: str = "date", dimension_filter: Column | None = None,
                   metric_filter: Column | None = None) -> DataFrame:

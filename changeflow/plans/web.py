@@ -3,7 +3,7 @@ approximate active users and event-parameter splitting."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,23 @@ from changeflow.operators import reports
 from changeflow.operators.changes import latest_per_key
 from changeflow.operators.shape import split_properties
 from changeflow.sources.landed import read_table
+from changeflow.sources.tables import stored
 
 TODAY = date(2025, 4, 30)
 RANGE = ("30daysAgo", "today")
 
 
-def hits(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct hits (rows equal in ``hit_id`` are copies) with their UTC event date."""
-    return read_table(spark, root, "web_hits").dropDuplicates(["hit_id"]).withColumn("date", F.to_date("event_time"))
+def hits(spark: SparkSession, root: str, period: tuple[date, date] | None = None, events: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct hits (rows equal in ``hit_id`` are copies) with their UTC event date, of all time and all
+    events or of those given. These filters come before copies are removed, so they reach the scan."""
+    rows = read_table(spark, root, "web_hits")
+    if period:
+        first, last = period
+        rows = rows.where((F.col("event_time") >= F.lit(first).cast("timestamp"))
+                          & (F.col("event_time") < F.lit(last + timedelta(days=1)).cast("timestamp")))
+    if events:
+        rows = rows.where(F.col("event_name").isin(*events))
+    return rows.dropDuplicates(["hit_id"]).withColumn("date", F.to_date("event_time"))
 
 
 def _range(today: date = TODAY):
@@ -39,30 +48,29 @@ def web_metric_report(spark: SparkSession, root: str) -> DataFrame:
     """Active users, sessions and events by date and country for mobile, keeping groups with 2+ sessions."""
     start, end = _range()
     return reports.metric_report(
-        hits(spark, root), ["date", _country()], ["active_users", "sessions", "event_count"], start, end,
+        hits(spark, root, (start, end)), ["date", _country()], ["active_users", "sessions", "event_count"], start, end,
         dimension_filter=F.col("device_category") == "mobile", metric_filter=F.col("sessions") >= 2)
 
 
 def web_traffic_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Daily active users, sessions and page views by country."""
     start, end = _range()
-    return reports.metric_report(hits(spark, root), ["property_id", "date", _country()],
+    return reports.metric_report(hits(spark, root, (start, end)), ["property_id", "date", _country()],
                                  ["active_users", "sessions", "screen_page_views"], start, end)
 
 
 def web_events_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily event count and active users by event name."""
     start, end = _range()
-    return reports.metric_report(hits(spark, root), ["property_id", "date", "event_name"],
+    return reports.metric_report(hits(spark, root, (start, end)), ["property_id", "date", "event_name"],
                                  ["event_count", "active_users"], start, end)
 
 
 def web_ecommerce_items(spark: SparkSession, root: str) -> DataFrame:
     """Daily items viewed, added to cart and purchased, and item revenue."""
     start, end = _range()
-    rows = (hits(spark, root).where(F.col("event_name").isin("view_item", "add_to_cart", "purchase"))
-            .select("*", *_params("item_id", "item_name")).where(F.col("item_id").isNotNull())
-            .where(F.col("date").between(F.lit(start), F.lit(end))))
+    rows = (hits(spark, root, (start, end), ("view_item", "add_to_cart", "purchase"))
+            .select("*", *_params("item_id", "item_name")).where(F.col("item_id").isNotNull()))
     ev = F.col("event_name")
     return rows.groupBy("property_id", "date", "item_id", "item_name").agg(
         F.count_if(ev == "view_item").alias("items_viewed"),
@@ -75,49 +83,52 @@ def web_ecommerce_items(spark: SparkSession, root: str) -> DataFrame:
 def web_checkout_journey(spark: SparkSession, root: str) -> DataFrame:
     """Daily users and events at each checkout step."""
     start, end = _range()
-    steps = hits(spark, root).where(F.col("event_name").isin("begin_checkout", "add_payment_info", "purchase"))
+    steps = hits(spark, root, (start, end), ("begin_checkout", "add_payment_info", "purchase"))
     return reports.metric_report(steps, ["property_id", "date", "event_name"], ["active_users", "event_count"], start, end)
 
 
 def web_promotions(spark: SparkSession, root: str) -> DataFrame:
     """Daily internal promotion views and clicks by promotion name."""
     start, end = _range()
-    rows = (hits(spark, root).where(F.col("event_name").isin("view_promotion", "select_promotion"))
-            .select("*", *_params("promotion_name")).where(F.col("date").between(F.lit(start), F.lit(end))))
+    rows = (hits(spark, root, (start, end), ("view_promotion", "select_promotion"))
+            .select("*", *_params("promotion_name")))
     return rows.groupBy("property_id", "date", "promotion_name").agg(
         F.count_if(F.col("event_name") == "view_promotion").alias("views"),
         F.count_if(F.col("event_name") == "select_promotion").alias("clicks"))
 
 
-# The remaining daily presets: report name -> dimension columns (beyond property and date).
+# The remaining daily presets: dimensions beyond property and date, and metrics.
 OTHER_PRESETS = {
-    "pages": ["page_path", "page_title"],
-    "acquisition": ["session_source", "session_medium"],
-    "devices": ["device_category", "operating_system"],
-    "landing_pages": ["page_path"],
-    "demographics": ["country", "language"],
-    "tech": ["browser", "operating_system"],
-    "channel_groups": ["session_medium"],
-    "audiences": ["device_category"],
-    "retention": ["ga_session_number"],
+    "pages": (["page_path", "page_title"], ["screen_page_views", "active_users", "event_count", "engagement_seconds"]),
+    "acquisition": (["session_source", "session_medium"], ["sessions", "active_users", "new_users", "purchase_revenue"]),
+    "devices": (["device_category", "operating_system"], ["active_users", "sessions", "screen_page_views"]),
+    "landing_pages": (["page_path"], ["sessions", "active_users"]),
+    "demographics": (["country", "language"], ["active_users", "new_users", "sessions", "purchase_revenue"]),
+    "tech": (["browser", "operating_system"], ["active_users", "new_users", "engagement_seconds"]),
+    "channel_groups": (["session_medium"], ["sessions", "active_users", "event_count", "purchase_revenue"]),
+    "audiences": (["visitor"], ["active_users", "sessions", "views_per_session", "purchase_revenue"]),
+    "retention": (["visitor"], ["active_users", "new_users", "engagement_seconds"]),
+    "purchase_journey": (["device_category"], ["active_users", "item_viewers", "cart_users", "checkout_users", "purchasers"]),
 }
 
 
 def web_preset_reports_other(spark: SparkSession, root: str) -> DataFrame:
-    """Remaining daily presets in one long table: report, dimensions as a name-to-value map, and
-    active users, sessions, event count and page views. Landing pages count session-start hits."""
+    """Remaining daily presets in one long table: report, its dimensions and its own metrics by name.
+    Landing pages count session-start hits; a visitor is new in the first session and returning later.
+    Copies of hits are removed once for all reports."""
     start, end = _range()
-    base = hits(spark, root).select("*", F.try_variant_get(F.try_parse_json("event_params"), "$.ga_session_number",
-                                                          "string").alias("ga_session_number"))
+    v = F.try_parse_json("event_params")
+    number = F.try_variant_get(v, "$.ga_session_number", "bigint")
+    base = stored(hits(spark, root, (start, end)).select(
+        "*", F.try_variant_get(v, "$.engagement_time_msec", "bigint").alias("engagement_time_msec"),
+        F.when(number > 1, "returning").when(number == 1, "new").alias("visitor")).drop("event_params"), "web-hits")
     out = None
-    for name, dims in OTHER_PRESETS.items():
+    for name, (dims, metrics) in OTHER_PRESETS.items():
         rows = base.where(F.col("event_name") == "session_start") if name == "landing_pages" else base
-        rep = reports.metric_report(rows, ["property_id", "date", *dims],
-                                    ["active_users", "sessions", "event_count", "screen_page_views"], start, end)
-        dim_map = F.map_from_arrays(F.array(*[F.lit(d) for d in dims]),
-                                    F.array(*[F.col(d).cast("string") for d in dims]))
-        rep = rep.select(F.lit(name).alias("report"), "property_id", "date", dim_map.alias("dimensions"),
-                         "active_users", "sessions", "event_count", "screen_page_views")
+        rep = reports.metric_report(rows, ["property_id", "date", *dims], metrics, start, end)
+        named = lambda columns, kind: F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*[F.col(c).cast(kind) for c in columns]))
+        rep = rep.select(F.lit(name).alias("report"), "property_id", "date", named(dims, "string").alias("dimensions"),
+                         named(metrics, "double").alias("metrics"))
         out = rep if out is None else out.unionByName(rep)
     return out
 
@@ -134,7 +145,7 @@ def ad_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     complete days only."""
     all_hits = read_table(spark, root, "web_hits")
     complete_before = all_hits.select(F.to_date(F.max("ingested_at"))).scalar()
-    ads = hits(spark, root).where(F.col("event_name").isin("ad_impression", "ad_click") & (F.col("date") < complete_before))
+    ads = hits(spark, root, events=("ad_impression", "ad_click")).where(F.col("date") < complete_before)
     pivots = {"ACCOUNT": "ad_account_id", "CAMPAIGN_GROUP": "campaign_group_id", "CAMPAIGN": "campaign_id",
               "CREATIVE": "creative_id"}
     aggs = [F.count_if(F.col("event_name") == "ad_impression").alias("impressions"),
