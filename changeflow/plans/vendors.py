@@ -76,7 +76,7 @@ def crm_modules_load(spark: SparkSession, root: str) -> DataFrame:
     """Records of every module that the CRM offers, with users, roles, profiles and junction tables.
 
     Deleted records go unless they were changed after the deletion. Attachments are appended: every
-    version stays.
+    version stays. Junction rows whose request names no table form the table ``related``.
     """
     records = page_records(successful_pages(spark, root, "crm_modules"))
     modules = records.where("table_name = 'modules'")
@@ -93,7 +93,7 @@ def crm_modules_load(spark: SparkSession, root: str) -> DataFrame:
     version = F.when((table == "Attachments") & ~deleted, F.sha2(F.to_json("r"), 256)).otherwise("")
     typed = rows.select(
         table.alias("table_name"), "scope", "run_at", "fetched_at", "page_id", "position",
-        F.when(F.col("table_name") == "related", parts[1]).otherwise("").alias("parent_id"), _text("id").alias("record_id"),
+        F.when(F.col("table_name") == "related", F.coalesce(F.get(parts, 1), F.lit(""))).otherwise("").alias("parent_id"), _text("id").alias("record_id"),
         version.alias("version"), F.coalesce(_time("deleted_time"), _time("Modified_Time")).alias("modified_at"),
         deleted.alias("deleted"), name.alias("name"), _text("Email").alias("email"), _text("Owner.id").alias("owner_id"),
         F.try_variant_get("r", "$.Amount", "double").alias("amount"), _text("status").alias("status"),

@@ -83,10 +83,11 @@ def test_module_deletes_and_attachments(spark, landed):
         (crm, "records", "Leads", 0, 200, {"data": [{"id": "1", "Modified_Time": at(1)}, {"id": "2", "Modified_Time": at(5)}]}),
         (crm, "records", "Hidden", 0, 200, {"data": [{"id": "9", "Modified_Time": at(1)}]}),
         (crm, "deleted", "Leads", 0, 200, {"data": [{"id": "1", "deleted_time": at(2)}, {"id": "2", "deleted_time": at(2)}]}),
+        (crm, "related", "Leads_Deals/3", 0, 200, {"data": [{"id": "7"}]}), (crm, "related", None, 0, 200, {"data": [{"id": "8"}]}),
         (crm, "records", "Attachments", 0, 200, {"data": [{"id": "5", "Name": "a"}]}),
         (crm, "records", "Attachments", 1, 200, {"data": [{"id": "6", "Name": "b"}]})])
     got = {(r.table_name, r.record_id) for r in vendors.crm_modules_load(spark, root).collect()}
-    assert got == {("Leads", "2"), ("Attachments", "5"), ("Attachments", "6")}
+    assert got == {("Leads", "2"), ("Attachments", "5"), ("Attachments", "6"), ("Leads_Deals", "7"), ("related", "8")}
 
 
 def test_offset_steps_resume(spark, tmp_path):
