@@ -88,7 +88,7 @@ def crm_modules_load(spark: SparkSession, root: str) -> DataFrame:
     rows = (records.where(in_module).join(offered, "scope", "left_semi").select(*records.columns)
             .union(records.where(F.col("table_name").isin("users", "roles", "profiles", "related"))))
     deleted = F.col("table_name") == "deleted"
-    table = F.when(in_module, F.col("scope")).when(F.col("table_name") == "related", parts[0]).otherwise(F.col("table_name"))
+    table = F.when(in_module, F.col("scope")).when((F.col("table_name") == "related") & (F.col("scope") != ""), parts[0]).otherwise(F.col("table_name"))
     name = F.coalesce(_text("Name"), _text("name"), _text("full_name"))
     version = F.when((table == "Attachments") & ~deleted, F.sha2(F.to_json("r"), 256)).otherwise("")
     typed = rows.select(
