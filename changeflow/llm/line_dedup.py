@@ -1,10 +1,12 @@
 """Removing passages of whole lines that an earlier document already has.
 
-Each line that several documents share points from every later document to the first one that holds
-it, so even a line that millions share makes one pair per document. The two line sequences of a pair
-are aligned by patience diff: lines that are unique in both documents are the anchors, and equal
-lines around them join the blocks. Aligned blocks with enough words are deleted from the later
-document. A line's first holder never loses it, so nothing vanishes from the corpus.
+Each passage (a shortest run of lines with enough words) that several documents share points from
+every later document to the first one that holds it, so even a passage that millions share makes one
+pair per document. The two line sequences of a pair are aligned by patience diff: lines that are
+unique in both documents are the anchors, and equal lines around them join the blocks. Passages that
+stay outside the alignment, because their lines repeat or stand in another order, are looked up in
+the earlier document. Common blocks with enough words are deleted from the later document. A line's
+first holder never loses it, so nothing vanishes from the corpus.
 """
 
 from __future__ import annotations
@@ -63,8 +65,39 @@ def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return rise[::-1]
 
 
+def passages(words: list[int], min_words: int) -> set[tuple[int, int]]:
+    """Begin and end of the shortest runs with ``min_words`` words from each line onwards and backwards.
+
+    Every longer run is a union of such runs. ``words`` are the lines' word counts; blank lines only
+    stand inside a run.
+    """
+    filled, out = [i for i, n in enumerate(words) if n], set()
+    for k, i in enumerate(filled):
+        for step, end in ((1, len(filled)), (-1, -1)):
+            total, at = words[i], k
+            while total < min_words and at + step != end:
+                at += step
+                total += words[filled[at]]
+            if total >= min_words:
+                out.add((min(i, filled[at]), max(i, filled[at]) + 1))
+    return out
+
+
 def repeated_lines(old: list[int], new: list[int], words: list[int], min_words: int) -> list[int]:
-    """Places of the lines in ``new`` that stand in an aligned common block of ``min_words`` words."""
+    """Places of the lines in ``new`` that stand in a common block of ``min_words`` words."""
+    out = set(_aligned_lines(old, new, words, min_words))
+    held = set(old)
+    if any(n and line in held and j not in out for j, (line, n) in enumerate(zip(new, words))):
+        size = dict(zip(new, words))
+        # A line that only ``old`` has ends a run there, as no common passage goes past it.
+        known = {tuple(old[a:b]) for a, b in passages([size.get(line, min_words) for line in old], min_words)}
+        for a, b in passages(words, min_words):
+            if tuple(new[a:b]) in known:
+                out.update(range(a, b))
+    return sorted(out)
+
+
+def _aligned_lines(old: list[int], new: list[int], words: list[int], min_words: int) -> list[int]:
     out, block, last = [], [], None
     for i, j in [*patience_matches(old, new), (-1, -1)]:
         if last != (i - 1, j - 1):
@@ -92,10 +125,20 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Da
     words = F.transform(_lines(F.col("text")), lambda x: F.size(F.filter(F.split(x, r"\s+"), lambda w: w != "")))
     lines = saved(docs.where("doc_id is not null").select(key.alias("id"), hashes.alias("lines"), words.alias("words"))
                   .groupBy("id").agg(F.min(F.struct("lines", "words")).alias("s")).select("id", "s.*"), "lines")
-    each = (lines.select("id", F.explode(F.array_distinct(F.zip_with("lines", "words", lambda h, n: F.when(n > 0, h)))).alias("line"))
-            .where("line is not null"))
-    first = each.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    pairs = each.join(first, "line").where("first < id").select("id", "first").distinct()
+
+    def cut():
+        def run(batch):
+            out = {"id": [], "passage": []}
+            for k, held, n in zip(*(c.to_pylist() for c in batch.columns)):
+                found = {hash(tuple(held[a:b])) for a, b in passages(n, min_words)}  # equal in all processes, as for any integers
+                out["id"] += [k] * len(found)
+                out["passage"] += found
+            return out
+        return run
+
+    each = saved(map_batches(lines, "id long, passage long", cut), "passages")
+    first = each.groupBy("passage").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    pairs = each.join(first, "passage").where("first < id").select("id", "first").distinct()
     both = (pairs.join(lines, "id").join(lines.select(F.col("id").alias("first"), F.col("lines").alias("old")), "first")
             .select("id", "old", "lines", "words"))
 

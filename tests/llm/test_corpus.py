@@ -172,6 +172,27 @@ def test_later_document_loses_the_common_block(spark, no_docs):
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_and_moved_passages_are_deleted(spark):
+    long, half, rest = "one line of eight words that stands alone", "four words of it", "and the other four"
+    held = {1: f"{long}\nmiddle\n{long}", 2: f"start\n{long}\nend", 3: f"{long}\nnew\n{long}\nlast", 4: half, 5: rest,
+            6: f"{half}\n\n{rest}\nsix", 7: f"seven\n{half}\n\n{rest}", 8: f"{rest}\n{half}", 9: f"{half}\n\n{rest}\n{long}\nnine"}
+    df = spark.createDataFrame(list(held.items()), "doc_id long, text string")
+    got = {k: r.text for k, r in rows(line_dedup.drop_repeated_lines(df)).items()}
+    assert got == held | {2: "start\nend", 3: "new\nlast", 7: "seven", 9: "nine"}
+
+
+def test_deleted_lines_equal_brute_force():
+    draw = random.Random(7)
+    for _ in range(300):
+        size = [draw.randint(0, 5) for _ in range(5)]
+        old, new = ([draw.randrange(5) for _ in range(draw.randint(0, 12))] for _ in range(2))
+        runs = {tuple(old[a:b]) for a in range(len(old)) for b in range(a + 1, len(old) + 1)}
+        want = {j for a in range(len(new)) for b in range(a + 1, len(new) + 1)
+                if tuple(new[a:b]) in runs and sum(size[x] for x in new[a:b]) >= 8 for j in range(a, b) if size[new[j]]}
+        got = line_dedup.repeated_lines(old, new, [size[x] for x in new], 8)
+        assert {j for j in got if size[new[j]]} == want
+
+
 def test_patience_keeps_order():
     assert line_dedup.patience_matches([1, 2, 3, 9, 4], [7, 3, 2, 9, 4]) in ([(1, 2), (3, 3), (4, 4)], [(2, 1), (3, 3), (4, 4)])
 
