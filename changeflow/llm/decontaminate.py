@@ -3,7 +3,9 @@
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of template
 words are matched by hash between benchmark and documents. A document holds a question if it has
 enough of its windows and if the placeholders were filled consistently: one value of the question
-always stands for one value in the document.
+always stands for one value in the document. A document may hold a window many times, with other
+values each time, so the values are compared from every place where the question could begin: each
+window counts where it stands nearest to its place in the question.
 
 The benchmark is the query set: its windows go to the tasks in blocks of bounded size, and every
 document meets every block.
@@ -61,35 +63,97 @@ def _unit_hashes() -> np.ndarray:
     return word_hashes([" ".join(UNITS).encode()])[0]
 
 
-def template_windows(texts: list[str | None], wanted: np.ndarray | None = None) -> list[tuple[list[int], list[list[int]]]]:
-    """Per text the distinct window hashes (those in ``wanted``, if given) and, for each, the values in
-    its placeholders. A text shorter than a window is one window."""
+def _placed_windows(words: np.ndarray) -> tuple[np.ndarray, int]:
+    """The hash of the window at each place, and the windows' width. A text shorter than a window is
+    one window."""
+    width = min(WINDOW, len(words))
+    return (windows(words, width) if width else words), width
+
+
+def template_windows(texts: list[str | None], wanted: np.ndarray | None = None) -> list[list[int]]:
+    """Per text the distinct window hashes (those in ``wanted``, if given)."""
     out = []
-    for words, own in templates(texts):
-        width = min(WINDOW, len(words))
-        hashes = windows(words, width) if width else words
-        places = np.arange(len(hashes))
+    for words, _ in templates(texts):
+        hashes, _ = _placed_windows(words)
         if wanted is not None and len(wanted):
-            places = places[wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes]
-        found, first = np.unique(hashes[places], return_index=True)
-        slots = [[int(v) for v in own[p : p + width][words[p : p + width] <= UNIT].astype(np.int64)] for p in places[first]]
-        out.append((found.astype(np.int64).tolist(), slots))
+            hashes = hashes[wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes]
+        out.append(np.unique(hashes).astype(np.int64).tolist())
     return out
 
 
+def filled_alike(question: tuple[np.ndarray, np.ndarray], text: tuple[np.ndarray, np.ndarray], similarity: float) -> bool | None:
+    """Whether values differ where ``text`` fills the question's placeholders consistently, or None
+    if it does so nowhere. Both are given as ``templates`` returns them."""
+    (asked, width), (held, text_width) = _placed_windows(question[0]), _placed_windows(text[0])
+    if width != text_width:
+        return None
+    order = np.argsort(held, kind="stable")
+    ranked = held[order]
+    found, first = np.unique(asked, return_index=True)
+    low, high = np.searchsorted(ranked, found, "left"), np.searchsorted(ranked, found, "right")
+    first, low, high = (x[high > low] for x in (first, low, high))
+    slots = [np.flatnonzero(question[0][p : p + width] <= UNIT) for p in first]
+    if not any(map(len, slots)):
+        return False if slots else None
+    plain = any(len(s) == 0 for s in slots)
+    values = np.concatenate([question[1][p + s] for p, s in zip(first, slots)])
+    groups = [np.flatnonzero(values == v) for v in np.unique(values)]
+    # Ahead of the text, every window's first place is the nearest.
+    begins = np.unique(np.concatenate([[-len(asked)], *(order[a:b] - p for p, a, b in zip(first, low, high))]))
+    changed, block = None, 1 + 1_000_000 // len(values)
+    for i in range(0, len(begins), block):
+        begin, columns = begins[i : i + block], []
+        for p, a, b, s in zip(first, low, high, slots):
+            places, want = order[a:b], begin + p
+            after = np.minimum(np.searchsorted(places, want), len(places) - 1)
+            before = np.maximum(after - 1, 0)
+            nearest = np.where(np.abs(places[before] - want) <= np.abs(places[after] - want), places[before], places[after])
+            columns.append(text[1][nearest[:, None] + s])
+        got = np.concatenate(columns, axis=1)
+        steady = sum((got[:, g] == got[:, g[:1]]).all(axis=1).astype(int) for g in groups) + plain
+        if (got == values).all(axis=1).any():
+            return False
+        if (steady >= similarity * (len(groups) + plain)).any():
+            changed = True
+    return changed
+
+
 def _windows_of(rows: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
     def make():
         def cut(batch):
-            out = {key: [], "window": [], "slots": []}
+            out = {key: [], "window": []}
             for i in range(0, len(batch), 64):
-                for k, (found, slots) in zip(batch.column(0)[i : i + 64].to_pylist(), template_windows(batch.column(1)[i : i + 64].to_pylist(), wanted)):
+                for k, found in zip(batch.column(0)[i : i + 64].to_pylist(), template_windows(batch.column(1)[i : i + 64].to_pylist(), wanted)):
                     out[key] += [k] * len(found)
                     out["window"] += found
-                    out["slots"] += slots
             return out
         return cut
 
-    return map_batches(rows.select(F.col(key).cast("long"), "text"), f"{key} long, window long, slots array<long>", make)
+    return map_batches(rows.select(F.col(key).cast("long"), "text"), f"{key} long, window long", make)
+
+
+def _filled(pairs: DataFrame, docs: DataFrame, benchmark: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose placeholders are filled consistently, with ``changed``."""
+    texts = lambda rows, key: rows.select(F.col(key).cast("long").alias(key), "text").where("text is not null")
+    questions = (pairs.join(texts(benchmark, "item_id").distinct(), "item_id").groupBy("doc_id")
+                 .agg(F.collect_list(F.struct("item_id", F.col("text").alias("question"))).alias("questions")))
+    both = texts(docs, "doc_id").join(saved(questions, "questions"), "doc_id")
+
+    def make():
+        def compare(batch):
+            out = {"doc_id": [], "item_id": [], "changed": []}
+            for doc, text, asked in zip(*batch.columns):
+                held, asked = templates([text.as_py()])[0], asked.as_py()
+                for item, question in zip(asked, templates([q["question"] for q in asked])):
+                    changed = filled_alike(question, held, similarity)
+                    if changed is not None:
+                        for name, value in zip(out, (doc.as_py(), item["item_id"], changed)):
+                            out[name].append(value)
+            return out
+        return compare
+
+    return (map_batches(both, "doc_id long, item_id long, changed boolean", make)
+            .groupBy("doc_id", "item_id").agg(F.min("changed").alias("changed")))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -99,7 +163,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     tells that numbers, names or units differ. Null and empty texts match nothing, and rows without
     their id are left out; repeated rows count once.
     """
-    items = saved(_windows_of(benchmark.where("item_id is not null"), "item_id").dropDuplicates(["item_id", "window"]), "benchmark")
+    items = saved(_windows_of(benchmark.where("item_id is not null"), "item_id").distinct(), "benchmark")
     sizes = items.groupBy("item_id").agg(F.count("*").alias("n"))
     blocks = -(-items.count() // BLOCK_WINDOWS)
     hits = None
@@ -110,14 +174,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
         hits = found if hits is None else hits.union(found)
     if hits is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double, changed boolean")
-    hits = saved(hits, "hits").dropDuplicates(["doc_id", "window"])
-    pairs = hits.join(items.withColumnRenamed("slots", "asked"), "window")
-    enough = (pairs.groupBy("doc_id", "item_id").agg(F.count("*").alias("found")).join(sizes, "item_id")
-              .where(F.col("found") >= similarity * F.col("n")).select("doc_id", "item_id", (F.col("found") / F.col("n")).alias("similarity")))
-    values = (pairs.select("doc_id", "item_id", F.explode_outer(F.arrays_zip("asked", "slots")).alias("v"))
-              .groupBy("doc_id", "item_id", "v.asked").agg(F.count_distinct("v.slots").alias("n"), F.max(F.col("v.asked") != F.col("v.slots")).alias("changed")))
-    filled = values.groupBy("doc_id", "item_id").agg(F.avg((F.col("n") <= 1).cast("int")).alias("consistent"), F.coalesce(F.max("changed"), F.lit(False)).alias("changed"))
-    return (enough.join(filled, ["doc_id", "item_id"]).where((F.col("consistent") >= similarity) | ~F.col("changed"))
+    pairs = saved(hits, "hits").distinct().join(items, "window")
+    enough = saved(pairs.groupBy("doc_id", "item_id").agg(F.count("*").alias("found")).join(sizes, "item_id")
+                   .where(F.col("found") >= similarity * F.col("n")).select("doc_id", "item_id", (F.col("found") / F.col("n")).alias("similarity")), "pairs")
+    return (enough.join(_filled(enough.select("doc_id", "item_id"), docs, benchmark, similarity), ["doc_id", "item_id"])
             .select("doc_id", "item_id", "similarity", "changed"))
 
 

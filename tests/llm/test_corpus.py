@@ -208,6 +208,17 @@ def test_questions_are_found_with_other_numbers(spark, docs, no_docs):
     assert decontaminate.contaminated(docs, items.where("false")).count() == 0
 
 
+def test_questions_are_found_after_similar_text(spark):
+    question = "Tom has 5 apples and gives 2 of them to Ann"
+    before = "Mary has 7 apples and gives them away. Then Paul has 8 apples and gives 3 of them to nobody"
+    changed = question.replace("Tom", "Eve").replace("5", "9")
+    mixed = "Tom has 5 apples and gives 4 of them to Eve"
+    df = spark.createDataFrame([(1, f"So {before}. So {question}"), (2, f"So {before}. So {changed}. So {before}"), (3, f"So {question}"),
+                                (4, f"So {mixed}. So {question}. So {mixed}")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert {r.doc_id: r.changed for r in decontaminate.contaminated(df, items).collect()} == {1: False, 2: True, 3: False, 4: False}
+
+
 def test_held_out_languages(spark):
     found = language.document_languages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
