@@ -3,7 +3,8 @@
 Every detected entity gets a replacement of its own kind and format, derived from a secret key: the
 same person, address or number gets the same surrogate wherever it stands (coreference), and
 different ones stay different. Two surrogates that collide, or one that equals a real entity of the
-corpus, are found by joining all distinct entities and drawn again.
+corpus, are found by joining all distinct entities and drawn again. Names and addresses grow with each
+redraw, other kinds after some, so there are always enough different ones.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +43,8 @@ GIVEN = {
 #: Letters that replace each other, so that script and sound stay.
 LETTER_SETS = ["aeiou", "bcdfghjklmnpqrstvwxz", "àáâäèéêëìíîïòóôöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 SWAP = {ch: group for group in LETTER_SETS for ch in group}
+#: Redraws that keep the length of numbers and secrets.
+SAME_LENGTH_DRAWS = 8
 
 
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
@@ -70,31 +75,46 @@ def surrogate(key: bytes, kind: str, plain: str, turn: int, shape: str) -> str:
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
     if kind == "email":
         name = "".join(_like(ch, draw) for ch in shape.partition("@")[0])
-        return f"{name}{next(draw) % 10}{next(draw) % 10}{next(draw) % 10}@example.org"
+        return f"{name}{''.join(str(next(draw) % 10) for _ in range(3 + turn))}@example.org"
     if kind in ("woman", "man"):
         parts = shape.split(" ")
-        script = "CYRILLIC" if any("Ѐ" <= ch <= "ӿ" for ch in shape) else "LATIN"
-        if len(parts) > 1 and parts[0].isascii() or script == "CYRILLIC":
-            names = GIVEN[kind, script]
-            return " ".join([names[next(draw) % len(names)], *("".join(_like(ch, draw) for ch in p) for p in parts[1:])])
-        return " ".join("".join(_like(ch, draw) for ch in p) for p in parts)
+        names = GIVEN.get((kind, _script(shape[0]))) if len(parts) > 1 else None
+        made = ["".join(_like(ch, draw) for ch in p) for p in parts]
+        if names:
+            made[0] = names[next(draw) % len(names)]
+        return " ".join(made) + "".join(_like(shape[-1], draw) for _ in range(turn))
     if kind == "secret" and re.fullmatch("[0-9a-fA-F]+", shape):
         digits = "0123456789abcdef"
         return "".join(digits[next(draw) % 16].upper() if ch.isupper() else digits[next(draw) % 16] for ch in shape)
     keep = len(re.match(r"\+\d|[A-Z]{0,4}", shape).group())  # country codes and key prefixes
-    return shape[:keep] + "".join(_like(ch, draw) for ch in shape[keep:])
+    return shape[:keep] + "".join(_like(ch, draw) for ch in shape[keep:] + "0" * (turn - SAME_LENGTH_DRAWS))
 
 
 def _like(ch: str, draw) -> str:
     if "0" <= ch <= "9":
         return str(next(draw) % 10)
-    group = SWAP.get(ch.lower())
-    if group is None:
+    if not ch.isalnum():
         return ch
+    group = _letters(ch.lower()[0])
     new = group[next(draw) % len(group)]
     return new.upper() if ch.isupper() else new
 
 
+def _script(ch: str) -> str:
+    return unicodedata.name(ch, "").split(" ")[0]
+
+
+@cache
+def _letters(ch: str) -> str:
+    """What can stand for a lower-case letter or a digit: characters of the same kind and script."""
+    if ch in SWAP:
+        return SWAP[ch]
+    first = ord(ch) & ~0xFF
+    near = [c for c in map(chr, range(first, first + 256)) if (unicodedata.category(c), _script(c)) == (unicodedata.category(ch), _script(ch))]
+    own = "".join(c for c in near if c.lower() == c and len(c.upper()) == 1)
+    return own if len(own) > 1 else SWAP["b"]
+
+
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``_entities``, how many were replaced.
 

@@ -266,6 +266,20 @@ def test_surrogates_keep_kind_and_identity(spark, no_docs):
     assert surrogates.pseudonymise(no_docs, b"key").count() == 0
 
 
+def test_names_of_any_script_get_distinct_surrogates(spark):
+    # Made-up names.
+    names = "田中 김철수 Łęcki Иванов Петров Сидоров Смирнов Кузнецов Попов Васильев Соколов Михайлов Ли Эя".split()
+    df = spark.createDataFrame([(i, f"Mr. {name} agreed.") for i, name in enumerate(names)], "doc_id long, text string")
+    got = [re.fullmatch(r"Mr\. (\w+) agreed\.", r.text)[1] for r in surrogates.pseudonymise(df, b"key").collect()]
+    assert len({*got, *names}) == 2 * len(names)
+
+
+def test_surrogates_never_run_out():
+    for kind, plain in (("man", "ли"), ("woman", "anna li"), ("email", "a@b.org"), ("phone", "+123456")):
+        made = [surrogates.surrogate(b"key", kind, plain, turn, plain) for turn in (0, 10, 20)]
+        assert len(made[0]) < len(made[1]) < len(made[2])
+
+
 def test_neighbours_reach_recall(spark):
     draw = np.random.default_rng(6)
     points = draw.normal(size=(1500, 24))
