@@ -4,7 +4,10 @@ A table of requests (one row per scope) is spread over tasks, so the partition c
 number of concurrent callers. Each task drains its requests page by page with a caller-supplied
 ``fetch(url) -> (status, headers, body)``, retrying throttled (429) and server (5xx) responses with
 exponential backoff, and emits one row per page. Paging styles: page number, offset, ``Link``
-header, a next link in the body, a continuation token, or an advancing time window.
+header, a next link in the body, a continuation token, or an advancing start time.
+
+With start times, each page begins at the time of the page before's last record, so records of that
+time come again; readers drop them by key.
 """
 
 from __future__ import annotations
@@ -64,7 +67,14 @@ def next_request(style: str, url: str, page_no: int, headers: dict, body: str, o
         token = _dig(doc, options.get("token_path", "next_page_token"))
         return _with_params(url, **{options.get("token_param", "page_token"): token}) if token else None
     if style == "time_step":
-        return None
+        if not items:
+            return None
+        last = _dig(items[-1], options.get("time_path", "updated_at"))
+        if last is None:
+            raise ValueError(f"the last record of {url} has no time to go on from")
+        following = _with_params(url, **{options.get("time_param", "start_time"): last})
+        # A page that isn't full and ends at its own start time has brought all there is.
+        return None if following == _with_params(url) and len(items) < int(options["page_size"]) else following
     raise ValueError(f"unknown paging style {style}")
 
 
@@ -79,11 +89,11 @@ def fetch_with_backoff(fetch: Callable, url: str, retries: int = 5, base_delay:
     return status, headers, body
 
 
-def fetch_pages(requests: DataFrame, fetch: Callable, style: str, options: dict | None = None,
-                max_pages: int = 1_000_000) -> DataFrame:
+def fetch_pages(requests: DataFrame, fetch: Callable, style: str, options: dict | None = None) -> DataFrame:
     """Drain every request (columns ``scope``, ``url``) into pages ``(scope, page_no, url, status,
     body)``. A failed page ends its scope with that page's status, so the caller can keep the
-    scope's old offset instead of treating a failure as an empty read."""
+    scope's old offset instead of treating a failure as an empty read. A page that names itself as the
+    next one is an error, as what follows it can't be reached."""
     opts = dict(options or {})
 
     def drain(batches):
@@ -91,13 +101,16 @@ def fetch_pages(requests: DataFrame, fetch: Callable, style: str, options: dict
             out = {"scope": [], "page_no": [], "url": [], "status": [], "body": []}
             for scope, url in zip(batch.column("scope").to_pylist(), batch.column("url").to_pylist()):
                 page_no = 1
-                while url and page_no <= max_pages:
+                while url:
                     status, headers, body = fetch_with_backoff(fetch, url)
                     for k, v in zip(out, (scope, page_no, url, status, body)):
                         out[k].append(v)
                     if status != 200:
                         break
-                    url = next_request(style, url, page_no, headers, body, opts)
+                    following = next_request(style, url, page_no, headers, body, opts)
+                    if following and _with_params(following) == _with_params(url):
+                        raise ValueError(f"{url} names itself as the next page")
+                    url = following
                     page_no += 1
             types = {"scope": pa.string(), "page_no": pa.int32(), "url": pa.string(), "status": pa.int32(),
                      "body": pa.string()}

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from changeflow.sources.catalogs import TableDescriptor, load_table
@@ -50,3 +51,22 @@ def test_grid_pads_short_rows(spark):
                                   "row long, cells array<string>")
     got = [tuple(r) for r in grid_to_table(cells, "row", "cells").orderBy("row_index").collect()]
     assert got == [(2, "a", "x", "1.00"), (3, "b", "", ""), (4, "", "", "")]
+
+
+def test_time_steps_reach_every_record(spark):
+    from changeflow.sources.fetch import fetch_pages
+    times = {"a": [1, 2, 2, 3, 4, 4, 5, 7, 7], "b": [3], "c": [], "d": [1, 2, 2, 2, 2]}
+
+    def fetch(url):
+        scope, start = url.split("?start_time=")
+        found = [{"id": i, "updated_at": t} for i, t in enumerate(times[scope]) if t >= int(start)]
+        return 200, {}, json.dumps({"results": found[:3]})
+
+    def ids(*scopes):
+        requests = spark.createDataFrame([(s, f"{s}?start_time=0") for s in scopes], "scope string, url string")
+        pages = fetch_pages(requests, fetch, "time_step", {"page_size": 3}).collect()
+        return {s: sorted({r["id"] for p in pages if p.scope == s for r in json.loads(p.body)["results"]}) for s in scopes}
+
+    assert ids("a", "b", "c") == {s: list(range(len(times[s]))) for s in "abc"}
+    with pytest.raises(Exception, match="names itself as the next page"):  # more records of one time than a page holds
+        ids("d")
