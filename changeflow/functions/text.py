@@ -16,7 +16,11 @@ def underscore_spaces(name: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(name)), r"\s+", "_")
 
 
+def html_text(html: Column) -> Column:
+    """The whole text: tags removed, white space collapsed and trimmed."""
+    return F.trim(F.regexp_replace(F.regexp_replace(html, r"<[^>]*>", ""), r"\s+", " "))
+
+
 def html_preview(html: Column, length: int = 100) -> Column:
-    """Tags removed, white space collapsed and trimmed, first ``length`` characters."""
-    plain = F.trim(F.regexp_replace(F.regexp_replace(html, r"<[^>]*>", ""), r"\s+", " "))
-    return F.substring(plain, 1, length)
+    """The first ``length`` characters of the text."""
+    return F.substring(html_text(html), 1, length)
