@@ -2,7 +2,9 @@
 
 Every detected entity gets a replacement of its own kind and format, derived from a secret key: the
 same person, address or number gets the same surrogate wherever it stands (coreference), and
-different ones stay different. Two surrogates that collide, or one that equals a real entity of the
+different ones stay different. Names are found after a title; every other mention of their parts in the
+same document is replaced too, and each part has a surrogate of its own, so that all forms of a name
+agree. Two surrogates that collide, or one that equals a real entity of the
 corpus, are found by joining all distinct entities and drawn again. Names and addresses grow with each
 redraw, other kinds after some, so there are always enough different ones.
 """
@@ -33,6 +35,10 @@ ENTITY = re.compile(
 #: A text without any of these holds no entity.
 HINT = re.compile(r"\d|@|Mr|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|AKIA|gh[pousr]_|sk-|[A-Fa-f]{32}")
 
+#: Scripts that put no spaces between words.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af"
+NAMES = ("woman", "man", "family")
+
 #: Given names by grammatical gender, per script.
 GIVEN = {
     ("woman", "LATIN"): "Ada Alice Anna Carla Clara Diana Elena Emma Eva Flora Greta Helena Ida Ines Irene Julia Laura Lina Maria Marta Nina Olga Paula Rosa Sara Sofia Vera".split(),
@@ -48,16 +54,48 @@ SAME_LENGTH_DRAWS = 8
 
 
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
-    """Begin, end, kind and normal form of each entity in a text."""
+    """Begin, end, kind and normal form of each entity in a text; names come word by word."""
     if not text or not HINT.search(text):
         return []
-    out = []
+    out, names = [], []
     for m in ENTITY.finditer(text):
         kind = m.lastgroup.removesuffix("_name")
         found = m.group()
+        if kind in ("woman", "man"):
+            names.append((kind, m.start(), found.split(" ")))
+            continue
         plain = "".join(filter(str.isalnum, found)) if kind in ("card", "phone", "national", "iban") else found if kind == "secret" else found.lower()
         out.append((*m.span(), kind, "+" * (kind == "phone" and found[0] == "+") + plain))
-    return out
+    return _with_names(text, out, names) if names else out
+
+
+def _with_names(text: str, others: list[tuple[int, int, str, str]], names: list[tuple[str, int, list[str]]]) -> list[tuple[int, int, str, str]]:
+    """``others`` and all mentions of the ``names``' parts outside them. A part that stands before a
+    family name anywhere in the text is a given name."""
+    parts, titled = {}, set()
+    for kind, begin, words in names:
+        titled |= {begin, begin + len(words[0]) + 1} if len(words) > 1 else {begin}
+        if len(words) > 1:
+            parts.setdefault(words[0].lower(), kind)
+    for _, _, words in names:
+        parts.setdefault(words[-1].lower(), "family")
+    unspaced = sorted((p for p in parts if re.search(f"[{UNSPACED}]", p)), key=len, reverse=True)
+    word = re.compile("|".join([*map(re.escape, unspaced), rf"[^\W\d_{UNSPACED}]+"]), re.IGNORECASE)
+    out, at = [], 0
+    for other in [*others, (len(text), len(text), "", "")]:
+        for m in word.finditer(text, at, other[0]):
+            plain = m.group().lower()
+            if plain in parts and (m.start() in titled or not m.group()[0].islower()):
+                out.append((*m.span(), parts[plain], plain))
+        out.append(other)
+        at = other[1]
+    return out[:-1]
+
+
+def _count(text: str, found: list[tuple[int, int, str, str]]) -> int:
+    """How many entities there are if the words of one name count once."""
+    joined = sum(a[2] in NAMES and b[2] in NAMES and text[a[1] : b[0]] == " " for a, b in zip(found, found[1:]))
+    return len(found) - joined
 
 
 def _draw(key: bytes, kind: str, plain: str, turn: int):
@@ -76,13 +114,11 @@ def surrogate(key: bytes, kind: str, plain: str, turn: int, shape: str) -> str:
     if kind == "email":
         name = "".join(_like(ch, draw) for ch in shape.partition("@")[0])
         return f"{name}{''.join(str(next(draw) % 10) for _ in range(3 + turn))}@example.org"
-    if kind in ("woman", "man"):
-        parts = shape.split(" ")
-        names = GIVEN.get((kind, _script(shape[0]))) if len(parts) > 1 else None
-        made = ["".join(_like(ch, draw) for ch in p) for p in parts]
-        if names:
-            made[0] = names[next(draw) % len(names)]
-        return " ".join(made) + "".join(_like(shape[-1], draw) for _ in range(turn))
+    if kind in NAMES:
+        names = GIVEN.get((kind, _script(plain[0])))
+        made = names[next(draw) % len(names)] if names else "".join(_like(ch, draw) for ch in shape)
+        made += "".join(_like(shape[-1], draw) for _ in range(turn))
+        return made.upper() if shape.isupper() else made
     if kind == "secret" and re.fullmatch("[0-9a-fA-F]+", shape):
         digits = "0123456789abcdef"
         return "".join(digits[next(draw) % 16].upper() if ch.isupper() else digits[next(draw) % 16] for ch in shape)
@@ -134,7 +170,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
             def run(batch):
                 kinds, plains, turns = (c.to_pylist() for c in batch.columns)
                 made = [surrogate(key, *x, x[1]) for x in zip(kinds, plains, turns)]
-                return {"kind": kinds, "plain": plains, "turn": turns, "made": [m if k == "secret" else m.lower() if k in ("email", "ip", "woman", "man") else m for k, m in zip(kinds, made)]}
+                return {"kind": kinds, "plain": plains, "turn": turns, "made": [m if k == "secret" else m.lower() if k in ("email", "ip", *NAMES) else m for k, m in zip(kinds, made)]}
             return run
         return map_batches(rows.select("kind", "plain", "turn"), "kind string, plain string, turn int, made string", make)
 
@@ -166,7 +202,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
                     parts += [text[at:begin], surrogate(key, kind, plain, turns.get(f"{kind}:{plain}", 0), text[begin:end])]
                     at = end
                 texts.append("".join([*parts, text[at:]]) if found else text)
-                counts.append(len(found))
+                counts.append(_count(text, found))
             return {c: batch.column(k) for k, c in enumerate(columns)} | {"text": texts, "_entities": counts}
         return run
 

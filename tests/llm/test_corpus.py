@@ -275,11 +275,23 @@ def test_names_of_any_script_get_distinct_surrogates(spark):
 
 
 def test_surrogates_never_run_out():
-    for kind, plain in (("man", "ли"), ("woman", "anna li"), ("email", "a@b.org"), ("phone", "+123456")):
+    for kind, plain in (("family", "ли"), ("woman", "anna"), ("email", "a@b.org"), ("phone", "+123456")):
         made = [surrogates.surrogate(b"key", kind, plain, turn, plain) for turn in (0, 10, 20)]
         assert len(made[0]) < len(made[1]) < len(made[2])
 
 
+def test_all_forms_of_a_name_agree(spark):
+    # Made-up names.
+    df = spark.createDataFrame([(1, "Mrs. Anna Weber agreed. Weber then left, and WEBER's mail to weber@mail.example.com too. Anna wrote."),
+                                (2, "Mr. Weber met Mr. Paul Weber."), (3, "Mr. 田中 agreed; 昨日田中は left."), (4, "Weber grills"), (5, "Mr. éluard left")], "doc_id long, text string")
+    got = rows(surrogates.pseudonymise(df, b"key"))
+    given, family, again, loud, last = re.fullmatch(r"Mrs\. (\w+) (\w+) agreed\. (\w+) then left, and (\w+)'s mail to \S+ too\. (\w+) wrote\.", got[1].text).groups()
+    assert family == again == loud.capitalize() != "Weber" and given == last != "Anna" and loud.isupper()
+    assert re.fullmatch(rf"Mr\. {family} met Mr\. (?!Paul)\w+ {family}\.", got[2].text)
+    assert "田中" not in got[3].text and got[4].text == "Weber grills" and "éluard" not in got[5].text
+    assert [got[k]._entities for k in (1, 2, 3, 4)] == [5, 2, 2, 0]
+
+
 def test_neighbours_reach_recall(spark):
     draw = np.random.default_rng(6)
     points = draw.normal(size=(1500, 24))
