@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,44 @@ def _arrow(kind: T.DataType) -> pa.DataType:
     return to_arrow_type(kind)
 
 
+def bitmap(keys: DataFrame, bits: int = 27) -> np.ndarray:
+    """The low ``bits`` bits of a column of longs as one packed bitmap, put together from slices that
+    tasks pack. Its size depends on ``bits`` alone; more keys than it can tell apart only let it say
+    yes more often."""
+    slice_bits = min(bits, 18)
+    place = keys[keys.columns[0]].bitwiseAND(F.lit((1 << bits) - 1))
+    rows = keys.select(F.shiftright(place, slice_bits).cast("int").alias("slice"),
+                       place.bitwiseAND(F.lit((1 << slice_bits) - 1)).cast("int").alias("bit"))
+
+    def pack(batches):
+        slices: dict[int, np.ndarray] = {}
+        for batch in batches:
+            number, bit = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for k in np.unique(number):
+                slices.setdefault(int(k), np.zeros(1 << slice_bits, bool))[bit[number == k]] = True
+        for k, flags in slices.items():
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "flags": pa.array([np.packbits(flags, bitorder="little").tobytes()])})
+
+    out = np.zeros((1 << bits - slice_bits, (1 << slice_bits) + 7 >> 3), np.uint8)
+    for row in rows.repartition("slice").mapInArrow(pack, "slice int, flags binary").toLocalIterator():
+        out[row["slice"]] = np.frombuffer(row["flags"], np.uint8)
+    return out.reshape(-1)
+
+
+def in_bitmap(flags: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the low bits of each unsigned key are set in ``flags``."""
+    place = keys & np.uint64(8 * len(flags) - 1)
+    return (flags[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it while ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Smallest node reachable from every linked node, as ``(node, component)``.
 
