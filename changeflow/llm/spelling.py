@@ -32,7 +32,7 @@ def words_of(docs: DataFrame) -> DataFrame:
 
 def word_counts(words: DataFrame, shortest: int = 5, least: int = 3) -> DataFrame:
     """``word, n`` for words of at least ``shortest`` letters that occur ``least`` times or more."""
-    return words.where(F.char_length("word") >= shortest).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    return saved(words.where(F.char_length("word") >= shortest).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least), "word-counts")
 
 
 def pivots(grams: list[tuple[int, int]]) -> tuple[int, int]:
