@@ -78,7 +78,7 @@ def near_words(counts: DataFrame) -> DataFrame:
         rank = ranks.value
 
         def run(batch):
-            out: dict[str, list] = {"word": [], "n": [], "pivot": [], "key": []}
+            out: dict[str, list] = {"word": [], "n": [], "last": [], "pivot": [], "key": []}
             for word, n in zip(*(c.to_pylist() for c in batch.columns)):
                 grams = [(i, rank[word[i : i + 2]]) for i in range(len(word) - 1)]
                 last = sorted(r for _, r in grams)[PREFIX - 1]
@@ -87,17 +87,20 @@ def near_words(counts: DataFrame) -> DataFrame:
                 keys = {(True, k) for place, before in ((left, False), (right, True)) for k in _keys(word, place, before)}
                 keys |= {(False, k) for place, _ in grams for before in (False, True) for k in _keys(word, place, before)}
                 for pivot, key in keys:
-                    for name, value in zip(out, (word, n, pivot, key)):
+                    for name, value in zip(out, (word, n, last, pivot, key)):
                         out[name].append(value)
             return out
         return run
 
-    keys = saved(map_batches(counts.select("word", "n"), "word string, n long, pivot boolean, key string", make)
+    keys = saved(map_batches(counts.select("word", "n"), "word string, n long, last int, pivot boolean, key string", make)
                  .withColumn("key", F.xxhash64("key")), "word-keys")
-    found = keys.where("pivot").drop("pivot").join(
-        keys.where("not pivot").select("key", F.col("word").alias("near"), F.col("n").alias("near_n")), "key").where(
-        "word <> near and levenshtein(word, near, 1) = 1").select("word", "n", "near", "near_n")
-    return found.union(found.select("near", "near_n", "word", "n")).distinct()
+    others = keys.where("not pivot").select("key", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
+    found = keys.where("pivot").join(others, "key").where(
+        "last <= near_last and word <> near and abs(char_length(word) - char_length(near)) < 2 and levenshtein(word, near, 1) = 1")
+    one, other = F.struct("word", "n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"))
+    pairs = found.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    return pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select(
+        "p.a.word", "p.a.n", F.col("p.b.word").alias("near"), F.col("p.b.n").alias("near_n"))
 
 
 def spelling_groups(counts: DataFrame) -> DataFrame:
