@@ -32,7 +32,7 @@ KIND[[9, 32]] = GAP
 KIND[[*b".,;:!?", *range(10, 14)]] = END
 PIECE_END, WORD = re.compile(rb"[.,;:!?\n-\r]"), re.compile(rb"[^ \t]+")
 #: Bytes that are hashed at once, and fingerprints that are counted at once, in a task.
-BLOCK, COUNTED = 1 << 20, 1 << 21
+BLOCK, COUNTED = 1 << 19, 1 << 21
 LONGEST = 5
 
 
@@ -139,20 +139,33 @@ def _counted(texts: DataFrame, width: int, frequent, least: int, key_bits: int)
 def _located(texts: DataFrame, frequent, least: int, key_bits: int) -> DataFrame:
     """Frequent runs of up to ``LONGEST`` words: ``key, n, width``, the least and greatest second fingerprint
     and the place of one occurrence. The run of no words occurs once with every word."""
+    def merged(held):
+        """One row for each pair of fingerprints."""
+        rows = {name: np.concatenate([h[name] for h in held]) for name in held[0]}
+        order = np.lexsort((rows["check"], rows["key"]))
+        key, check = rows["key"][order], rows["check"][order]
+        first = np.flatnonzero(np.concatenate([np.ones(min(len(key), 1), bool), (key[1:] != key[:-1]) | (check[1:] != check[:-1])]))
+        return {name: values[order[first]] for name, values in rows.items()} | {
+            "n": np.add.reduceat(rows["n"][order], first) if len(first) else rows["n"]}
+
     def run(batches):
-        flags = frequent.value
+        flags, held, size = frequent.value, [], 0
         for runs, ids, places, *_ in _runs(batches, key_bits):
-            starts = [runs.possible(w, flags) for w in range(LONGEST + 1)]
-            width = np.repeat(np.arange(LONGEST + 1, dtype=np.int32), [len(s) for s in starts])
-            key, check = (np.concatenate([runs.keys(s, w, which) for w, s in enumerate(starts)]) for which in (0, 1))
-            order = np.lexsort((check, key))
-            key, check = key[order], check[order]
-            first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (check[1:] != check[:-1])])) if len(key) else order
-            word = np.concatenate(starts)[order[first]]
-            text = runs.text[word]
-            yield pa.RecordBatch.from_pydict({
-                "key": key[first].view(np.int64), "n": np.diff([*first, len(key)]), "check": check[first].view(np.int64),
-                "width": width[order[first]], "text_id": ids[text], "place": places[text] + runs.begins[word] - runs.text_begins[text]})
+            for width in range(LONGEST + 1):
+                word = runs.possible(width, flags)
+                text = runs.text[word]
+                held.append(merged([{
+                    "key": runs.keys(word, width).view(np.int64), "n": np.ones(len(word), np.int64), "check": runs.keys(word, width, 1).view(np.int64),
+                    "width": np.full(len(word), width, np.int32), "text_id": ids[text], "place": places[text] + runs.begins[word] - runs.text_begins[text]}]))
+                size += len(held[-1]["n"])
+            if size > COUNTED // 2:
+                held = [merged(held)]
+                size = len(held[0]["n"])
+                if size > COUNTED // 3:
+                    yield pa.RecordBatch.from_pydict(held[0])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pydict(merged(held))
 
     rows = texts.mapInArrow(run, "key long, n long, check long, width int, text_id long, place long")
     found = rows.groupBy("key").agg(F.sum("n").alias("n"), F.max("check").alias("other"),
