@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from changeflow.domains.catalog import catalog, from_edmx
 from changeflow.functions.times import decode_source_time
 from changeflow.operators.changes import latest_per_key
+from changeflow.sources.connector import register
 from changeflow.sources.landed import read_table
 from changeflow.sources.tables import stored
 
@@ -244,6 +245,42 @@ def marketplace_ads_load(spark: SparkSession, root: str) -> DataFrame:
     return stored(current(rows, ["profile_id", "record_id"], "marketplace-ads"), "marketplace-ads", "table_name")
 
 
+#: The three levels of a product's tables, from the top, and the id of each.
+AD_LEVELS = {"campaigns": "campaignId", "ad_groups": "adGroupId", "ads": "adId"}
+
+
+def _ad_table(spark: SparkSession, root: str, product: str, level: str) -> DataFrame:
+    """Current records of one advertising table, read by its name: ``id, profile_id, state, r``."""
+    name = f"{product}_{'product_ads' if (product, level) == ('sponsored_display', 'ads') else level}"
+    pages = spark.read.format("changeflow").options(source="pages", service="marketplace_ads", path=root, table=name).load()
+    records = page_records(pages.select(F.col("resource").alias("table_name"), "scope", "run_at", "fetched_at", "page_id", "body"))
+    if (product, level) == ("sponsored_display", "campaigns"):  # full reads without a modification time
+        last = records.groupBy(F.col("scope").alias("_scope")).agg(F.max("run_at").alias("_last"))
+        records = records.join(last, F.col("scope").eqNullSafe(F.col("_scope")) & (F.col("run_at") == F.col("_last"))).drop("_scope", "_last")
+    changed = F.coalesce(*[F.try_variant_get("r", f"$.{c}", "bigint") for c in ("lastUpdateTime", "modifiedTime")])
+    rows = records.select(F.try_variant_get("r", f"$.{AD_LEVELS[level]}", "bigint").alias("id"), F.col("scope").alias("profile_id"),
+                          _text("name").alias("name"), _text("state").alias("state"), F.try_variant_get("r", "$.campaignId", "bigint").alias("campaign_id"),
+                          F.try_variant_get("r", "$.adGroupId", "bigint").alias("ad_group_id"), changed.alias("changed"), "fetched_at", "page_id", "position")
+    return latest_per_key(rows.where("id is not null"), ["id"], ["changed", "fetched_at", "page_id", "position"],
+                          ["profile_id", "name", "state", "campaign_id", "ad_group_id"])
+
+
+def marketplace_campaign_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Every campaign with its ads, and those of them that can be served: ad, ad group and campaign are enabled."""
+    register(spark)
+    enabled = F.coalesce(F.lower("state") == "enabled", F.lit(False))
+    products = []
+    for product in ("sponsored_product", "sponsored_brands", "sponsored_display"):
+        campaigns, groups, ads = (_ad_table(spark, root, product, level) for level in AD_LEVELS)
+        served = (ads.select("campaign_id", "ad_group_id", enabled.alias("on"))
+                  .join(groups.select(F.col("id").alias("ad_group_id"), enabled.alias("group_on")), "ad_group_id", "left")
+                  .groupBy("campaign_id").agg(F.count("*").alias("ads"), F.count_if(F.col("on") & F.col("group_on")).alias("on")))
+        rows = campaigns.drop("campaign_id").withColumnRenamed("id", "campaign_id").join(served, "campaign_id", "left")
+        products.append(rows.select(F.lit(product).alias("product"), "campaign_id", "profile_id", "name", "state", F.coalesce("ads", F.lit(0)).cast("long").alias("ads"),
+                                    F.when(enabled, F.coalesce("on", F.lit(0))).otherwise(0).cast("long").alias("servable_ads")))
+    return products[0].union(products[1]).union(products[2])
+
+
 def social_ads_load(spark: SparkSession, root: str) -> DataFrame:
     """Ad accounts, campaign groups, campaigns and creatives, and their daily figures, of which a later
     run restates the days it reads again."""

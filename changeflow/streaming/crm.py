@@ -1,4 +1,4 @@
-"""The CRM current-state job as a stream over the change and tombstone feeds."""
+"""The CRM current-state and history jobs as streams over the change and tombstone feeds."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.operators import changes as ch
 from changeflow.plans import crm
 from changeflow.sources.landed import SCHEMAS
+from changeflow.streaming.history import history_writer
 from changeflow.streaming.merge import batch_writer, read_log, run_available
 
 ORDER = ["event_time", ch.DELETED, "change_id"]
@@ -26,25 +27,31 @@ def _as_rows(changes: DataFrame, deletes: DataFrame) -> DataFrame:
 
 
 def _events(batch: DataFrame) -> DataFrame:
-    changes = batch.where(F.col("feed") == "changes").drop("feed", "deleted_at")
-    deletes = batch.where(F.col("feed") == "deletes").select(*DELETE_COLUMNS)
-    return crm.current_state_with_tombstones(crm.change_events(changes, deletes))
+    return crm.current_state_with_tombstones(crm.change_events(*_split(batch)))
 
 
 def _quarantine(batch: DataFrame) -> DataFrame:
-    _, bad = crm.split_quarantine(batch.where(F.col("feed") == "changes").drop("feed", "deleted_at"))
-    return bad
+    return crm.split_quarantine(_split(batch)[0])[1]
 
 
-def run_current_state_stream(spark: SparkSession, changes_path: str, deletes_path: str, table_dir: str,
-                             checkpoint: str, files_per_batch: int = 1) -> None:
-    """Read both feeds as file streams (``files_per_batch`` files per micro-batch) and merge every
-    micro-batch into the log-structured current-state table under ``table_dir``."""
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (rows.where(F.col("feed") == "changes").drop("feed", "deleted_at"),
+            rows.where(F.col("feed") == "deletes").select(*DELETE_COLUMNS))
+
+
+def _feeds(spark: SparkSession, changes_path: str, deletes_path: str, files_per_batch: int) -> DataFrame:
     changes = (spark.readStream.schema(SCHEMAS["crm_changes"]).option("maxFilesPerTrigger", files_per_batch)
                .parquet(changes_path))
     deletes = (spark.readStream.schema(SCHEMAS["crm_deletes"]).option("maxFilesPerTrigger", files_per_batch)
                .parquet(deletes_path))
-    writer = _as_rows(changes, deletes).writeStream.foreachBatch(
+    return _as_rows(changes, deletes)
+
+
+def run_current_state_stream(spark: SparkSession, changes_path: str, deletes_path: str, table_dir: str,
+                             checkpoint: str, files_per_batch: int = 1) -> None:
+    """Read both feeds as file streams (``files_per_batch`` files per micro-batch) and merge every
+    micro-batch into the log-structured current-state table under ``table_dir``."""
+    writer = _feeds(spark, changes_path, deletes_path, files_per_batch).writeStream.foreachBatch(
         batch_writer(f"{table_dir}/log", _events, {"quarantine": _quarantine}))
     run_available(writer, checkpoint)
 
@@ -55,5 +62,14 @@ def read_current_state(spark: SparkSession, table_dir: str) -> DataFrame:
     return ch.current_rows(state).select(*crm.CURRENT_COLUMNS)
 
 
+def run_history_stream(spark: SparkSession, changes_path: str, deletes_path: str, table_dir: str, checkpoint: str,
+                       files_per_batch: int = 1) -> None:
+    """Read both feeds as file streams and rebuild, for every micro-batch, the versions of the records it
+    touches. ``streaming.history.read_history`` gives the table, equal to the batch job's."""
+    rows = _feeds(spark, changes_path, deletes_path, files_per_batch)
+    writer = rows.writeStream.foreachBatch(history_writer(table_dir, crm.KEYS, lambda events: crm.history(*_split(events))))
+    run_available(writer, checkpoint)
+
+
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/log_quarantine")

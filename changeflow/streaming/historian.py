@@ -5,33 +5,51 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.operators.changes import latest_per_key
 from changeflow.operators.series import latest_point
 from changeflow.sources.landed import SCHEMAS
-from changeflow.streaming.merge import batch_writer, read_log, run_available
+from changeflow.streaming.merge import run_available
 
-LATEST_COLS = ["value", "good", "units", "ingested_at"]
-
-
-def _latest(batch: DataFrame) -> DataFrame:
-    return latest_point(batch, "tag_webid", "ts", LATEST_COLS, ["ingested_at", "value"])
+LATEST_COLS = ["value", "good", "units"]
 
 
 def run_latest_stream(spark: SparkSession, values_path: str, table_dir: str, checkpoint: str,
                       files_per_batch: int = 1) -> None:
-    """Keep the current value of every tag: each micro-batch writes its own latest point per tag;
-    a late row with an older ``ts`` never wins over a newer point in the log."""
+    """Keep the current value of every tag. Spark holds the newest point of each tag in the stream's state,
+    so a late row with an older ``ts`` changes nothing, and each micro-batch writes only the tags that it
+    changed. At the end of a run the current table is written as one folder, from which reads begin."""
     values = (spark.readStream.schema(SCHEMAS["tag_values"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(values_path))
-    run_available(values.writeStream.foreachBatch(batch_writer(f"{table_dir}/log", _latest)), checkpoint)
+    latest = latest_point(values, "tag_webid", "ts", LATEST_COLS, ["ingested_at", "value"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_dir}/changed/batch_id={batch_id}")
+
+    run_available(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    last = spark.read.parquet(f"{table_dir}/changed").agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        _latest(spark, table_dir).write.mode("overwrite").parquet(f"{table_dir}/whole/until={last}")
+
+
+def _latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The last written table, with the tags that batches have changed since."""
+    schema = "tag_webid string, ts timestamp, value double, good boolean, units string"
+    changed = spark.read.schema(f"{schema}, batch_id long").parquet(f"{table_dir}/changed")
+    try:
+        whole = spark.read.schema(f"{schema}, until long").parquet(f"{table_dir}/whole")
+    except AnalysisException:  # before the end of the first run
+        whole = spark.createDataFrame([], f"{schema}, until long")
+    until = whole.agg(F.coalesce(F.max("until"), F.lit(-1))).first()[0]
+    rows = whole.where(F.col("until") == until).withColumnRenamed("until", "batch_id").union(changed.where(F.col("batch_id") > until))
+    return latest_per_key(rows, ["tag_webid"], ["batch_id"], ["ts", *LATEST_COLS])
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    rows = spark.read.parquet(f"{table_dir}/log")
-    latest = latest_point(rows, "tag_webid", "ts", ["value", "good", "units"], ["ingested_at", "value"])
-    return latest.select("tag_webid", "ts", "value", "good", "units")
+    return _latest(spark, table_dir).select("tag_webid", "ts", *LATEST_COLS)
 
 
 def run_append_stream(spark: SparkSession, values_path: str, table_dir: str, checkpoint: str,

@@ -1,64 +1,33 @@
-"""Reading a table in steps by a source's own offset, with a saved position.
-
-A step covers the rows past the last saved offset up to a new end. Its rows are written to a folder of
-their own, in partitions that each hold a range of offsets; then one record saves the new offset and names
-that folder. A step that is interrupted before its record is written leaves nothing behind that is read
-again, so every row arrives exactly once.
-"""
+"""Streaming a table by its source's own offsets into an append-only table."""
 
 from __future__ import annotations
 
-from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.session import checkpoint_root
-from changeflow.sources.landed import read_table
-
-STEPS = "start timestamp, end timestamp, folder string"
-
-
-def saved_steps(spark: SparkSession, work: str) -> DataFrame:
-    """The steps delivered so far; an empty table before the first."""
-    spark.createDataFrame([], STEPS).write.mode("append").parquet(f"{work}/steps")
-    return spark.read.schema(STEPS).parquet(f"{work}/steps")
-
-
-def advance(source: DataFrame, offset: str, work: str, width: timedelta, partitions: int = 8, max_steps: int | None = None) -> int:
-    """Deliver steps of ``width`` from the saved offset on, until the source's greatest offset is reached
-    or ``max_steps`` are done. Returns the number of steps delivered. Rows without an offset never arrive.
-
-    Stretches without rows are passed over, so a gap in the source costs no step."""
-    spark = source.sparkSession
-    at, done = saved_steps(spark, work).agg(F.max("end")).first()[0], 0
-    while max_steps is None or done < max_steps:
-        ahead = source.where(F.col(offset).isNotNull() if at is None else F.col(offset) > F.lit(at))
-        first = ahead.agg(F.min(offset)).first()[0]
-        if first is None:
-            break
-        end = ahead.where(F.col(offset) <= F.lit(first + width)).agg(F.max(offset)).first()[0]
-        folder = f"{work}/rows/{uuid4().hex}"
-        ahead.where(F.col(offset) <= F.lit(end)).repartitionByRange(partitions, offset).write.parquet(folder)
-        spark.createDataFrame([(at, end, folder)], STEPS).write.mode("append").parquet(f"{work}/steps")
-        at, done = end, done + 1
-    return done
+from changeflow.sources.connector import register
+from changeflow.streaming.merge import run_available
 
 
-def delivered(spark: SparkSession, work: str, schema) -> DataFrame:
-    """All rows of the steps delivered so far."""
-    folders = [row.folder for row in saved_steps(spark, work).select("folder").toLocalIterator()]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def deliver(spark: SparkSession, options: dict[str, str], schema: str, table_dir: str, checkpoint: str) -> None:
+    """Append all rows past the offset saved in ``checkpoint`` to ``table_dir``. Spark saves the new offset
+    once they are written, and its file sink counts a step that is run again only once."""
+    register(spark)
+    rows = spark.readStream.format("changeflow").schema(schema).options(**options).load()
+    run_available(rows.writeStream.format("parquet").option("path", table_dir), checkpoint)
 
 
-def source_offset_stream(spark: SparkSession, root: str, width: timedelta = timedelta(days=14)) -> DataFrame:
+def source_offset_stream(spark: SparkSession, root: str, until: str = "2025-04-01T00:00:00+00:00") -> DataFrame:
     """Web hits streamed by their landing time: rows and hits per property and day.
 
-    The stream stops after its first step and goes on from the saved offset."""
-    hits = read_table(spark, root, "web_hits").select("property_id", "hit_id", "ingested_at")
+    The stream stops after the hits that landed ``until`` then, and goes on from its saved offset."""
     work = f"{checkpoint_root(spark)}/web-hits-{uuid4().hex}"
-    advance(hits, "ingested_at", work, width, max_steps=1)
-    advance(hits, "ingested_at", work, width)
-    return delivered(spark, work, hits.schema).groupBy("property_id", F.to_date("ingested_at").alias("landed_date")).agg(
+    schema = "property_id string, hit_id long, ingested_at timestamp"
+    options = {"path": root, "table": "web_hits", "cursor": "ingested_at", "rows": "100000"}
+    for stop in ({"until": until}, {}):
+        deliver(spark, options | stop, schema, f"{work}/rows", f"{work}/checkpoint")
+    return spark.read.schema(schema).parquet(f"{work}/rows").groupBy("property_id", F.to_date("ingested_at").alias("landed_date")).agg(
         F.count("*").alias("row_count"), F.countDistinct("hit_id").alias("hit_count"), F.max("ingested_at").alias("last_ingested_at"))

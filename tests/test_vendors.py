@@ -8,7 +8,6 @@ import pytest
 
 from changeflow.plans import vendors
 from changeflow.sources.landed import SCHEMAS
-from changeflow.streaming import offsets
 
 RUNS = [dt.datetime(2025, 3, 1, 3), dt.datetime(2025, 3, 16, 3)]
 
@@ -88,14 +87,3 @@ def test_module_deletes_and_attachments(spark, landed):
         (crm, "records", "Attachments", 1, 200, {"data": [{"id": "6", "Name": "b"}]})])
     got = {(r.table_name, r.record_id) for r in vendors.crm_modules_load(spark, root).collect()}
     assert got == {("Leads", "2"), ("Attachments", "5"), ("Attachments", "6"), ("Leads_Deals", "7"), ("related", "8")}
-
-
-def test_offset_steps_resume(spark, tmp_path):
-    day = lambda n: dt.datetime(2025, 3, 1) + dt.timedelta(days=n)
-    rows = spark.createDataFrame([(k, day(n)) for n in (0, 0, 1, 9, 30) for k in range(3)] + [(9, None)], "k int, at timestamp")
-    work = str(tmp_path / "work")
-    assert offsets.advance(rows, "at", work, dt.timedelta(days=2), max_steps=1) == 1
-    assert offsets.delivered(spark, work, rows.schema).count() == 9
-    assert offsets.advance(rows, "at", work, dt.timedelta(days=2)) == 2
-    assert offsets.advance(rows, "at", work, dt.timedelta(days=2)) == 0
-    assert sorted(offsets.delivered(spark, work, rows.schema).collect()) == sorted(rows.where("at is not null").collect())
