@@ -216,3 +216,13 @@ def history_to_changes(log: DataFrame, history_id: str, added: str, deleted: str
     order = F.struct("history_id", F.col("change") == "deleted")
     return (both.where(F.col("change_id").isNotNull()).groupBy("change_id")
             .agg(F.max_by("change", order).alias("change"), F.max("history_id").alias("history_id")))
+
+
+def table_difference(old: DataFrame, new: DataFrame, key: str, version: str) -> DataFrame:
+    """What turns ``old`` into ``new``, one row for each key that differs: ``change`` is insert, delete or update,
+    with the versions before and after. Keys are unique in both; equal versions are equal rows."""
+    before, after = (df.select(F.col(key), F.col(version).alias(name)) for df, name in ((old, f"old_{version}"), (new, f"new_{version}")))
+    both = before.withColumn("_old", F.lit(True)).join(after.withColumn("_new", F.lit(True)), key, "full")
+    change = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete").when(
+        ~F.col(f"old_{version}").eqNullSafe(F.col(f"new_{version}")), "update")
+    return both.withColumn("change", change).where("change is not null").select(key, "change", f"old_{version}", f"new_{version}")

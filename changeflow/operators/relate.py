@@ -4,35 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def flatten_hierarchy(edges: DataFrame, node: str, parent: str, name: str,
-                      checkpoint_every: int = 8) -> DataFrame:
+def flatten_hierarchy(edges: DataFrame, node: str, parent: str, name: str, separator: str = "/") -> DataFrame:
     """Every node reachable from a root (parent null or '') with parent ('' for roots), depth and
-    the '/'-joined names from the root. One join per level, so the work is nodes times depth; the
-    lineage is cut with a reliable checkpoint every few levels on deep trees."""
-    is_root = F.col(parent).isNull() | (F.col(parent) == "")
-    level = edges.where(is_root).select(
-        F.col(node).alias("element_webid"), F.lit("").alias("parent_webid"), F.lit(0).alias("depth"),
-        F.col(name).alias("path"))
-    children = edges.where(~is_root).select(F.col(node).alias("_child"), F.col(parent).alias("_parent"),
-                                            F.col(name).alias("_name"))
-    out = level
-    for depth in count(1):
-        level = (children.join(level.select(F.col("element_webid").alias("_parent"), F.col("path").alias("_ppath")),
-                               "_parent")
-                 .select(F.col("_child").alias("element_webid"), F.col("_parent").alias("parent_webid"),
-                         F.lit(depth).alias("depth"), F.concat_ws("/", "_ppath", "_name").alias("path")))
-        if depth % checkpoint_every == 0:
-            level = level.checkpoint()
-        if level.isEmpty():
-            break
-        out = out.unionByName(level)
-    return out
+    the joined names from the root.
+
+    Each node points to a node above it and holds the names up to there. Each round every node takes over
+    the pointer of the node it points to, which doubles the stretch covered, so a tree of depth ``d`` needs
+    about ``log2(d)`` joins. Nodes below a missing parent or on a cycle never reach a root and are left out."""
+    up = F.nullif(F.col(parent), F.lit(""))
+    walk = edges.select(F.col(node).alias("element_webid"), F.coalesce(up, F.lit("")).alias("parent_webid"), up.alias("_up"),
+                        up.isNotNull().cast("int").alias("depth"), F.col(name).alias("path")).checkpoint()
+    span, nodes = 1, walk.count()
+    while span < 2 * nodes and not (going := walk.where("_up is not null")).isEmpty():
+        above = walk.select(F.col("element_webid").alias("_up"), F.col("_up").alias("_next"), F.col("depth").alias("_depth"), F.col("path").alias("_path"))
+        moved = going.join(above, "_up").select("element_webid", "parent_webid", F.col("_next").alias("_up"), (F.col("depth") + F.col("_depth")).alias("depth"),
+                                                F.concat_ws(separator, "_path", "path").alias("path"))
+        walk = walk.where("_up is null").union(moved).checkpoint()
+        span *= 2
+    return walk.where("_up is null").drop("_up")
 
 
 def attach_details(listing: DataFrame, details: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.coerce import try_cast
@@ -465,6 +465,26 @@ def deal_stage_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def deal_stage_durations(spark: SparkSession, root: str) -> DataFrame:
+    """How long deals stay in each stage and where they go next.
+
+    A stay is a run of one deal's versions in the same stage, each beginning when the one before ends."""
+    is_deal = F.col("object_type") == "deals"
+    versions = history(changes_table(spark, root).where(is_deal), deletes_table(spark, root).where(is_deal))
+    stage = F.lower(F.trim(scalar_text(parse(F.col("payload")), path("properties", "dealstage"))))
+    staged = versions.select("record_id", "valid_from", "valid_to", F.coalesce(F.nullif(stage, F.lit("")), F.lit("unknown")).alias("stage"))
+    order = Window.partitionBy("record_id").orderBy("valid_from")
+    follows = (F.lag("valid_to").over(order) == F.col("valid_from")) & (F.lag("stage").over(order) == F.col("stage"))
+    next_stage = F.when(F.lead("valid_from").over(order) == F.col("valid_to"), F.lead("stage").over(order))
+    numbered = staged.withColumns({"begins": (~F.coalesce(follows, F.lit(False))).cast("int"), "next_stage": next_stage}).withColumn("stay", F.sum("begins").over(order))
+    stays = numbered.groupBy("record_id", "stay", "stage").agg(F.min("valid_from").alias("since"), F.max_by(F.struct("valid_to", "next_stage"), "valid_from").alias("last"))
+    ending = F.when(F.col("last.valid_to").isNull(), "open").when(F.col("last.next_stage").isNotNull(), "moved").otherwise("deleted")
+    hours = (F.unix_micros("last.valid_to") - F.unix_micros("since")) / 3.6e9
+    return stays.select("record_id", "stage", ending.alias("ending"), F.col("last.next_stage").alias("next_stage"), hours.alias("hours")).groupBy(
+        "stage", "ending", "next_stage").agg(F.count("*").alias("stays"), F.count_distinct("record_id").alias("deals"), F.avg("hours").alias("mean_hours"),
+                                             F.median("hours").alias("median_hours"))
+
+
 # ---------------------------------------------------------------- jobs: incremental reads
 
 def crm_cursor_slice(spark: SparkSession, root: str, since: datetime = _utc(2025, 4, 10),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.times import resolve_relative
@@ -37,6 +37,34 @@ def asset_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return relate.flatten_hierarchy(read_table(spark, root, "asset_elements"), "element_webid", "parent_webid", "name")
 
 
+def asset_downtime(spark: SparkSession, root: str, start: datetime = SPAN_START, end: datetime = SPAN_END) -> DataFrame:
+    """How long each asset, and everything below it, was down between ``start`` and ``end``.
+
+    Overlapping outages count once. Outages are cut at full hours and merged hour by hour, so the root of a
+    large plant, which has the outages of all its elements, isn't the work of one task."""
+    elements = read_table(spark, root, "asset_elements")
+    below = relate.flatten_hierarchy(elements, "element_webid", "parent_webid", "element_webid", separator="\x1f").select(
+        "element_webid", F.split("path", "\x1f").alias("above"))
+    begin, finish = F.greatest("start_time", F.lit(start)), F.least(F.coalesce("end_time", F.lit(end)), F.lit(end))
+    outages = read_table(spark, root, "event_frames").where("template_name = 'Downtime'").select(
+        "element_webid", F.unix_micros(begin).alias("begin"), F.unix_micros(finish).alias("finish")).where("begin < finish")
+    # An outage counts for its own element and, with it, for each one above.
+    spans = outages.join(below, "element_webid").select(
+        "begin", "finish", F.explode(F.transform("above", lambda a: F.struct(a.alias("id"), (a == F.col("element_webid")).alias("own")))).alias("at"))
+    counts = spans.groupBy(F.col("at.id").alias("element_webid")).agg(F.count("*").alias("outages"))
+    both = spans.select("begin", "finish", "at.id", F.explode(F.when(F.col("at.own"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))).alias("own"))
+    hour = 3_600_000_000
+    cut = both.withColumn("hour", F.explode(F.sequence(F.floor(F.col("begin") / hour), F.floor((F.col("finish") - 1) / hour)))).select(
+        "id", "own", "hour", F.greatest("begin", F.col("hour") * hour).alias("begin"), F.least("finish", (F.col("hour") + 1) * hour).alias("finish")).distinct()
+    before = Window.partitionBy("id", "own", "hour").orderBy("begin", "finish").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest(F.lit(0), F.col("finish") - F.greatest("begin", F.coalesce(F.max("finish").over(before), F.lit(0))))
+    seconds = cut.withColumn("new", new).groupBy(F.col("id").alias("element_webid")).agg(
+        (F.sum(F.when(F.col("own"), F.col("new"))) / 1e6).alias("own"), (F.sum(F.when(~F.col("own"), F.col("new"))) / 1e6).alias("total"))
+    return (elements.select("element_webid", "name").join(below.select("element_webid"), "element_webid").join(counts, "element_webid", "left")
+            .join(seconds, "element_webid", "left").select("element_webid", "name", F.coalesce("outages", F.lit(0)).alias("outages"),
+                                                           F.coalesce("own", F.lit(0.0)).alias("own_seconds"), F.coalesce("total", F.lit(0.0)).alias("total_seconds")))
+
+
 def element_tag_details(spark: SparkSession, root: str) -> DataFrame:
     """Tag details on each asset element; elements without tags keep one row."""
     elements = read_table(spark, root, "asset_elements").select("element_webid", F.col("name").alias("element_name"))

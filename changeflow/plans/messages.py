@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.text import html_preview
+from changeflow.operators.changes import table_difference
 from changeflow.operators.sets import most_recent
 from changeflow.sources.landed import read_table
 from changeflow.sources.tables import stored
@@ -80,3 +83,24 @@ def channel_thread_fanout(spark: SparkSession, root: str) -> DataFrame:
     return replies.join(parents, cond).select("team_id", "channel_id", "parent_id",
                                               F.col("message_id").alias("reply_id"),
                                               F.col("created_at").alias("reply_created_at"))
+
+
+def mailbox_expired_history(spark: SparkSession, root: str, saved: datetime = datetime(2025, 3, 15, tzinfo=timezone.utc),
+                            full: datetime = datetime(2025, 4, 15, tzinfo=timezone.utc)) -> DataFrame:
+    """What changed in a mailbox table while its history position expired.
+
+    The table was last loaded at ``saved``. The mailbox keeps its history, delete markers included, only since
+    ``full``, so going on from the saved position would lose deletes. Instead, all messages present at ``full``
+    are read and compared with the table; what it holds beyond them was deleted. The changes are applied, and
+    from there the table follows the history again."""
+    mailbox = read_table(spark, root, "channel_messages")
+    table = stored(current_messages(mailbox.where(F.col("last_modified_at") <= F.lit(saved))), "mailbox")
+    listing = current_messages(mailbox.where(F.col("last_modified_at") <= F.lit(full)))
+    changes = stored(table_difference(table, listing, "message_id", "last_modified_at"), "mailbox-changes").select(
+        "message_id", "change", F.col("old_last_modified_at").alias("old_modified_at"), F.col("new_last_modified_at").alias("new_modified_at"))
+    kept = table.join(changes, "message_id", "left_anti")
+    fresh = listing.join(changes.where("change <> 'delete'"), "message_id", "left_semi")
+    current = stored(kept.unionByName(fresh), "mailbox").withColumn("deleted_at", F.lit(None).cast("timestamp"))
+    later = mailbox.where(F.col("last_modified_at") > F.lit(full)).select(*current.columns)
+    stored(current_messages(current.unionByName(later)), "mailbox")
+    return changes

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -51,11 +53,12 @@ def storage(uri: str):
 
 
 def write_bytes(uri: str, data: bytes) -> str:
-    """Write a file at ``uri`` (parents created), via a temporary name renamed into place."""
+    """Write a file at ``uri`` (parents created), via a temporary name of its own renamed into place, so
+    that two attempts of a task don't disturb each other."""
     filesystem, path = storage(uri)
     parent = path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
-    tmp = f"{path}.part"
+    tmp = f"{path}.{uuid4().hex}.part"
     with filesystem.open_output_stream(tmp) as out:
         out.write(data)
     filesystem.move(tmp, path)

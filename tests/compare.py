@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["crm_changes", "crm_deletes", "product_snapshots", "asset_elements", "tag_points", "tag_values",
-          "event_frames", "fhir_bundles", "dicom_metadata", "survey_responses", "web_hits", "channel_messages"]
+          "event_frames", "fhir_bundles", "dicom_metadata", "survey_responses", "web_hits", "channel_messages", "api_pages"]
 
 
 def norm(v):
