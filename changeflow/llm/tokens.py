@@ -6,6 +6,7 @@ import os
 import re
 import struct
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
@@ -15,6 +16,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Encoding the parts one by one therefore gives the ids of the whole text.
 CUT = re.compile(r"(?= \S)")
 
+#: Longer words aren't remembered. A remembered one takes about ``WORD_BYTES``, and ``MET`` flags tell
+#: which words were met before.
+LONG, WORD_BYTES, MET = 40, 250, 1 << 23
+
 
 def tokenizer_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, or in the folder that ``TOKENIZER_DIR`` names."""
@@ -33,19 +38,20 @@ class Shown(dict):
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering the ids of words it has seen.
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering the ids of words it meets again.
 
-    The memory is emptied when it holds ``most_parts`` words, which bounds it at about 200 MB.
+    A word is remembered from its second meeting on, unless it is long. The memory is emptied when it takes
+    about ``most_bytes``.
     """
 
-    def __init__(self, path: str, end_id: int, most_parts: int = 1_000_000):
+    def __init__(self, path: str, end_id: int, most_bytes: int = 64_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.end = np.uint32(end_id).astype("<u4").tobytes()
-        self.most_parts = most_parts
+        self.most_bytes, self.size = most_bytes, 0
+        self.met = bytearray(MET)
         self.shown = Shown(self.tokenizer)
         self.known: dict[str, bytes | None] = {}
 
@@ -56,8 +62,7 @@ class Encoder:
             some = [t or "" for t in texts[i : i + 256]]
             words = [t.split(" ") for t in some]
             heads = self._encoded([w.pop(0) for w in words])
-            if len(self.known) > self.most_parts:
-                self.known.clear()
+            before = len(self.known)
             self._learn(set().union(*words).difference(self.known))
             look = self.known.__getitem__
             for text, head, rest in zip(some, heads, words):
@@ -65,8 +70,21 @@ class Encoder:
                     out.append(b"".join([head, *map(look, rest), self.end]))
                 except TypeError:  # white space follows a space somewhere
                     out.append(b"".join([*self._encoded(CUT.split(text)), self.end]))
+            self._forget(list(islice(reversed(self.known), len(self.known) - before)))
         return out
 
+    def _forget(self, learned: list[str]) -> None:
+        """Drop the words just learned that weren't met before, by a hash, and long ones."""
+        for word in learned:
+            place = hash(word) % MET
+            if self.met[place] and len(word) <= LONG:
+                self.size += WORD_BYTES
+            else:
+                self.met[place] = 1
+                del self.known[word]
+        if self.size > self.most_bytes:
+            self.known, self.size = {}, 0
+
     def _encoded(self, parts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 

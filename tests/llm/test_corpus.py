@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from changeflow.llm import chat, decontaminate, language, line_dedup, near_duplicates, neighbours, packing, substrings, surrogates, token_file
 from changeflow.llm.frames import components, work_path
@@ -48,12 +49,14 @@ def rows(df, key="doc_id"):
 
 
 def test_encoder_equals_the_tokenizer():
-    encoder = Encoder(tokenizer_path(), 2, most_parts=500)
+    encoder = Encoder(tokenizer_path(), 2, most_bytes=20_000)
     draw = random.Random(0)
     bits = ["a", "b", " ", "  ", "\n", "\x1c", "\x85", " ", "'s", "1", "é", "!", ".", ",", "_", "²", "<|endoftext|>", "b,"]
     some = ["".join(draw.choices(bits, k=draw.randint(0, 15))) for _ in range(4000)]
-    for text, got in zip(some, encoder.encode(some)):
-        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2]
+    some += ["word " * 3000, "字" * 5000 + " " + "字" * 5000] * 2
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    for text, got in zip(some * 2, encoder.encode(some * 2)):
+        want = tokenizer.encode(text, add_special_tokens=False).ids + [2]
         assert np.frombuffer(got, "<u4").tolist() == want
 
 
