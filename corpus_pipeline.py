@@ -19,9 +19,13 @@ from changeflow.llm.tokens import tokenizer_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in a language; texts that are null or have no letter go."""
+    """Documents written in a language, with a missing ``lang`` filled in; texts that are null or have no
+    letter go. Without a single labelled document there is nothing to learn from, and ``lang`` stays as it is."""
     model = learn_languages(docs, vocabulary())
-    return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identify(docs, model).where(F.col("lang_pred") != UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
