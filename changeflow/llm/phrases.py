@@ -2,9 +2,9 @@
 
 Every run of words has a fingerprint, taken from prefix polynomials as Rabin and Karp do: one running
 sum over the bytes gives the hash of any word, one over the words the hash of any run. A run can only
-be frequent if all shorter runs inside it are, so fingerprints are counted in three passes: words, pairs
-of frequent words, and all runs that consist of frequent pairs. The last shuffle carries, with each
-fingerprint, where one occurrence stands. Only the text of frequent runs is then read, at that place.
+be frequent if all shorter runs inside it are, so fingerprints are counted in passes: words, pairs of
+frequent words, three words made of frequent pairs, and then all runs made of those. The last shuffle
+carries, with each fingerprint, where one occurrence stands. Only the text of frequent runs is then read, at that place.
 
 Two runs with one fingerprint can't spoil a count: a second, independent fingerprint tells them apart,
 and those few runs are counted once more by their text.
@@ -33,7 +33,7 @@ KIND[[*b".,;:!?", *range(10, 14)]] = END
 PIECE_END, WORD = re.compile(rb"[.,;:!?\n-\r]"), re.compile(rb"[^ \t]+")
 #: Bytes that are hashed at once, and fingerprints that are counted at once, in a task.
 BLOCK, COUNTED = 1 << 19, 1 << 21
-LONGEST = 5
+LONGEST, PASSES = 5, 3
 
 
 class Runs:
@@ -67,12 +67,11 @@ class Runs:
         found = mix((sums[starts + width] - sums[starts]) * _power(BASE_INVERSE, len(sums))[starts] + self.seed[starts] + np.uint64(width))
         return found if which else found & self.mask
 
-    def possible(self, width: int, frequent: np.ndarray | None) -> np.ndarray:
-        """The starts of the runs whose inner words or pairs of words are all in ``frequent``."""
+    def possible(self, width: int, frequent: np.ndarray | None, inner: int) -> np.ndarray:
+        """The starts of the runs of which every ``inner`` words in a row are in ``frequent``."""
         starts = self.starts(width)
-        if frequent is None or not width:
+        if not inner:
             return starts
-        inner = 1 if width < 3 else 2
         known = np.zeros(len(self.begins) + width, bool)
         shorter = self.starts(inner)
         known[shorter] = in_bitmap(frequent, self.keys(shorter, inner))
@@ -124,7 +123,7 @@ def _counted(texts: DataFrame, width: int, frequent, least: int, key_bits: int)
             return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
 
         for runs, *_ in _runs(batches, key_bits):
-            held.append(runs.keys(runs.possible(width, flags), width))
+            held.append(runs.keys(runs.possible(width, flags, width - 1), width))
             size += len(held[-1])
             if size > COUNTED:
                 yield counts()
@@ -152,7 +151,7 @@ def _located(texts: DataFrame, frequent, least: int, key_bits: int) -> DataFrame
         flags, held, size = frequent.value, [], 0
         for runs, ids, places, *_ in _runs(batches, key_bits):
             for width in range(LONGEST + 1):
-                word = runs.possible(width, flags)
+                word = runs.possible(width, flags, min(width, PASSES))
                 text = runs.text[word]
                 held.append(merged([{
                     "key": runs.keys(word, width).view(np.int64), "n": np.ones(len(word), np.int64), "check": runs.keys(word, width, 1).view(np.int64),
@@ -236,10 +235,12 @@ def frequent_runs(docs: DataFrame, least: int = 100, key_bits: int = 64) -> Data
     ship_package(docs.sparkSession)
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").select(
         F.xxhash64("lang", "text").alias("text_id"), "lang", "text")
-    share = docs.sparkSession.sparkContext.broadcast
-    words = bitmap(_counted(texts, 1, None, least, key_bits))
-    pairs = bitmap(_counted(texts, 2, share(words), least, key_bits))
-    located = _located(texts, share(words | pairs), least, key_bits)
+    frequent, flags = None, None
+    for width in range(1, PASSES + 1):
+        found = bitmap(_counted(texts, width, frequent, least, key_bits))
+        flags = found if flags is None else flags | found
+        frequent = docs.sparkSession.sparkContext.broadcast(flags)
+    located = _located(texts, frequent, least, key_bits)
     clear, mixed = located.where("check = other"), located.where("check <> other").select("key")
     found = _read(texts, clear, key_bits)
     if not mixed.isEmpty():

@@ -44,7 +44,7 @@ class Encoder:
     about ``most_bytes``.
     """
 
-    def __init__(self, path: str, end_id: int, most_bytes: int = 64_000_000):
+    def __init__(self, path: str, end_id: int, most_bytes: int = 128_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
