@@ -69,8 +69,8 @@ def _f(*paths: str, t: str = "string") -> tuple[list[str], str]:
     return list(paths), t
 
 
-# A code-hosting source: issues, pull requests and comments are cdc on updated time; commits are
-# appended; repositories and users are snapshots.
+# A code-hosting source: issues, pull requests and comments are cdc on updated time; commits and
+# reviews are appended; repositories and users are snapshots.
 CODE_HOST_TABLES = {
     "issues": TableDescriptor("issues", "$.items", {
         "id": _f("$.id"), "number": _f("$.number", t="bigint"), "title": _f("$.title"), "state": _f("$.state"),
@@ -85,12 +85,16 @@ CODE_HOST_TABLES = {
     "commits": TableDescriptor("commits", "$.items", {
         "sha": _f("$.sha"), "author": _f("$.commit.author.name"), "date": _f("$.commit.author.date", t="timestamp")},
         [], None, "append"),
+    "reviews": TableDescriptor("reviews", "$.items", {
+        "id": _f("$.id"), "pull_request_url": _f("$.pull_request_url"), "user_login": _f("$.user.login"), "state": _f("$.state"),
+        "body": _f("$.body"), "submitted_at": _f("$.submitted_at", t="timestamp")}, [], None, "append"),
     "repositories": TableDescriptor("repositories", "$.items", {
         "id": _f("$.id"), "full_name": _f("$.full_name")}, ["id"], None, "snapshot"),
     "users": TableDescriptor("users", "$.items", {"login": _f("$.login")}, ["login"], None, "snapshot"),
 }
 
-# A helpdesk source: tickets, organizations and users read incrementally on updated time.
+# A helpdesk source: tickets, organizations and users are read incrementally on updated time and ticket
+# comments on their creation; articles, brands, groups and topics are paged in full.
 HELPDESK_TABLES = {
     "tickets": TableDescriptor("tickets", "$.tickets", {
         "id": _f("$.id"), "subject": _f("$.subject"), "status": _f("$.status"), "priority": _f("$.priority"),
@@ -104,9 +108,22 @@ HELPDESK_TABLES = {
         "id": _f("$.id"), "email": _f("$.email"), "name": _f("$.name"),
         "updated_at": _f("$.updated_at", t="timestamp"), "deleted": _f("$.deleted", t="boolean")},
         ["id"], "updated_at", "cdc_with_deletes", "deleted"),
+    "ticket_comments": TableDescriptor("ticket_comments", "$.comments", {
+        "id": _f("$.id"), "ticket_id": _f("$.ticket_id"), "author_id": _f("$.author_id"), "body": _f("$.body"),
+        "public": _f("$.public", t="boolean"), "created_at": _f("$.created_at", t="timestamp")}, ["id"], "created_at", "cdc"),
+    "articles": TableDescriptor("articles", "$.articles", {
+        "id": _f("$.id"), "title": _f("$.title"), "locale": _f("$.locale"), "section_id": _f("$.section_id"),
+        "updated_at": _f("$.updated_at", t="timestamp")}, ["id"]),
+    "brands": TableDescriptor("brands", "$.brands", {
+        "id": _f("$.id"), "name": _f("$.name"), "subdomain": _f("$.subdomain"), "active": _f("$.active", t="boolean")}, ["id"]),
+    "groups": TableDescriptor("groups", "$.groups", {
+        "id": _f("$.id"), "name": _f("$.name"), "is_public": _f("$.is_public", t="boolean")}, ["id"]),
+    "topics": TableDescriptor("topics", "$.topics", {
+        "id": _f("$.id"), "name": _f("$.name"), "follower_count": _f("$.follower_count", t="bigint")}, ["id"]),
 }
 
-# A mailbox source: messages and threads are cdc with deletes on the history id; labels are a snapshot.
+# A mailbox source: messages and threads are cdc with deletes on the history id; labels, drafts, settings
+# and filters are snapshots.
 MAILBOX_TABLES = {
     "messages": TableDescriptor("messages", "$.messages", {
         "id": _f("$.id"), "threadId": _f("$.threadId"), "historyId": _f("$.historyId", t="bigint"),
@@ -118,10 +135,18 @@ MAILBOX_TABLES = {
         "deleted": _f("$.deleted", t="boolean")}, ["id"], "historyId", "cdc_with_deletes", "deleted"),
     "labels": TableDescriptor("labels", "$.labels", {"id": _f("$.id"), "name": _f("$.name"), "type": _f("$.type")},
                               ["id"], None, "snapshot"),
+    "drafts": TableDescriptor("drafts", "$.drafts", {
+        "id": _f("$.id"), "message_id": _f("$.message.id"), "threadId": _f("$.message.threadId"), "snippet": _f("$.message.snippet")}, ["id"]),
+    "settings": TableDescriptor("settings", "$.settings", {
+        "emailAddress": _f("$.emailAddress"), "displayLanguage": _f("$.language.displayLanguage"),
+        "vacationReply": _f("$.vacation.enableAutoReply", t="boolean"), "autoForwarding": _f("$.autoForwarding.enabled", t="boolean")}, ["emailAddress"]),
+    "filters": TableDescriptor("filters", "$.filter", {
+        "id": _f("$.id"), "from": _f("$.criteria.from"), "query": _f("$.criteria.query"),
+        "addLabelIds": _f("$.action.addLabelIds", t="array<string>")}, ["id"]),
 }
 
-# A second survey platform: surveys, responses and collectors are cdc on date_modified; pages and
-# questions are snapshots.
+# A second survey platform: surveys, responses and collectors are cdc on date_modified; pages,
+# questions, rollups and contacts are snapshots.
 SURVEY_PLATFORM_TABLES = {
     "surveys": TableDescriptor("surveys", "$.data", {
         "id": _f("$.id"), "title": _f("$.title"), "response_count": _f("$.response_count", t="bigint"),
@@ -138,4 +163,9 @@ SURVEY_PLATFORM_TABLES = {
     "survey_questions": TableDescriptor("survey_questions", "$.data", {
         "id": _f("$.id"), "survey_id": _f("$.survey_id"), "page_id": _f("$.page_id"), "heading": _f("$.heading")},
         ["id"], None, "snapshot"),
+    "survey_rollups": TableDescriptor("survey_rollups", "$.data", {
+        "id": _f("$.id"), "survey_id": _f("$.survey_id"), "answered": _f("$.summary[0].answered", t="bigint"),
+        "skipped": _f("$.summary[0].skipped", t="bigint"), "summary": _f("$.summary", t="array<variant>")}, ["id"]),
+    "contacts": TableDescriptor("contacts", "$.data", {
+        "id": _f("$.id"), "first_name": _f("$.first_name"), "last_name": _f("$.last_name"), "email": _f("$.email")}, ["id"]),
 }
