@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timezone
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.domains import fhir
+from changeflow.operators.changes import latest_per_key
 from changeflow.operators.incremental import check_cursor_contract
-from changeflow.session import checkpoint_root
+from changeflow.session import checkpoint_root, ship_package
 from changeflow.sources.landed import read_table
 from changeflow.sources.tables import stored
 
@@ -154,3 +157,45 @@ def fhir_coverage(spark: SparkSession, root: str) -> DataFrame:
 def fhir_diagnostic_reports(spark: SparkSession, root: str) -> DataFrame:
     """Diagnostic reports from landed API pages with the observations of the landed bundles."""
     return diagnostic_reports(page_resources(spark, root), fhir.bundle_resources(read_table(spark, root, "fhir_bundles")))
+
+
+def _references(resource) -> list[tuple[str, str, str]]:
+    """``(path, target type, target id)`` of every literal reference in a parsed resource, at any depth."""
+    found, waiting = [], [("", resource)]
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, list):
+            waiting += [(path, v) for v in value]
+        elif isinstance(value, dict):
+            waiting += [(f"{path}.{name}" if path else name, v) for name, v in value.items() if isinstance(v, (dict, list))]
+            text = value.get("reference")
+            if isinstance(text, str) and "/" in text and not text.startswith(("#", "urn:")):
+                target = text.split("/_history/")[0].split("/")[-2:]
+                found += [(path, *target)] if len(target) == 2 else []
+    return found
+
+
+def fhir_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """References between resources by type and field, and how many of them lead to resources that were never
+    loaded. Only the current version of each resource counts."""
+    pages = read_table(spark, root, "fhir_bundles").select("fetched_at", F.col("bundle_id").alias("page"), "body").union(
+        read_table(spark, root, "api_pages").where("source = 'fhir' and status = 200").select("fetched_at", "page_id", "body"))
+    entries = pages.select("fetched_at", "page", F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$.entry", "array<variant>")).alias("position", "e"))
+    text = lambda field: F.try_variant_get("e", f"$.resource.{field}", "string")
+    updated = F.try_to_timestamp(text("meta.lastUpdated"))
+    resources = entries.select(text("resourceType").alias("type"), text("id").alias("id"), updated.alias("updated"), "fetched_at", "page", "position",
+                               F.to_json(F.try_variant_get("e", "$.resource", "variant")).alias("body")).where("type is not null and id is not null and updated is not null")
+    current = stored(latest_per_key(resources, ["type", "id"], ["updated", "fetched_at", "page", "position"], ["body"]), "fhir-current")
+
+    def read(batches):
+        for batch in batches:
+            rows = [(kind, *found) for kind, body in zip(*(batch.column(c).to_pylist() for c in ("type", "body"))) for found in _references(json.loads(body))]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(4)], names=["source_type", "path", "target_type", "target_id"])
+
+    ship_package(spark)
+    links = current.select("type", "body").mapInArrow(read, "source_type string, path string, target_type string, target_id string").groupBy(
+        "source_type", "path", "target_type", "target_id").agg(F.count("*").alias("n"))
+    known = current.select(F.col("type").alias("target_type"), F.col("id").alias("target_id"), F.lit(True).alias("known"))
+    missing = F.col("known").isNull()
+    return links.join(known, ["target_type", "target_id"], "left").groupBy("source_type", "path", "target_type").agg(
+        F.sum("n").alias("references"), F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("broken"), F.count_if(missing).alias("missing_targets"))

@@ -16,6 +16,8 @@ import json
 import re
 import time
 from collections.abc import Callable
+from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
 from urllib.parse import parse_qsl, urlencode, urlsplit, urlunsplit
 
 import pyarrow as pa
@@ -84,11 +86,23 @@ def fetch_with_backoff(fetch: Callable, url: str, retries: int = 5, base_delay:
         status, headers, body = fetch(url)
         if status not in RETRY_STATUSES or attempt == retries:
             return status, headers, body
-        wait = (headers or {}).get("Retry-After")
-        time.sleep(float(wait) if wait else base_delay * (2 ** attempt))
+        wait = retry_after({k.lower(): v for k, v in (headers or {}).items()}.get("retry-after"))
+        time.sleep(base_delay * (2 ** attempt) if wait is None else wait)
     return status, headers, body
 
 
+def retry_after(value: str | None, now: datetime | None = None) -> float | None:
+    """Seconds to wait by a ``Retry-After`` header, which holds seconds or a date; None if it holds neither."""
+    try:
+        return max(0.0, float(value))
+    except (TypeError, ValueError):
+        pass
+    try:
+        return max(0.0, (parsedate_to_datetime(value) - (now or datetime.now(timezone.utc))).total_seconds())
+    except (TypeError, ValueError):
+        return None
+
+
 def fetch_pages(requests: DataFrame, fetch: Callable, style: str, options: dict | None = None) -> DataFrame:
     """Drain every request (columns ``scope``, ``url``) into pages ``(scope, page_no, url, status,
     body)``. A failed page ends its scope with that page's status, so the caller can keep the
@@ -97,14 +111,13 @@ def fetch_pages(requests: DataFrame, fetch: Callable, style: str, options: dict
     opts = dict(options or {})
 
     def drain(batches):
+        types = {"scope": pa.string(), "page_no": pa.int32(), "url": pa.string(), "status": pa.int32(), "body": pa.string()}
         for batch in batches:
-            out = {"scope": [], "page_no": [], "url": [], "status": [], "body": []}
             for scope, url in zip(batch.column("scope").to_pylist(), batch.column("url").to_pylist()):
                 page_no = 1
                 while url:
                     status, headers, body = fetch_with_backoff(fetch, url)
-                    for k, v in zip(out, (scope, page_no, url, status, body)):
-                        out[k].append(v)
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((scope, page_no, url, status, body), types.values())], names=list(types))
                     if status != 200:
                         break
                     following = next_request(style, url, page_no, headers, body, opts)
@@ -112,8 +125,5 @@ def fetch_pages(requests: DataFrame, fetch: Callable, style: str, options: dict
                         raise ValueError(f"{url} names itself as the next page")
                     url = following
                     page_no += 1
-            types = {"scope": pa.string(), "page_no": pa.int32(), "url": pa.string(), "status": pa.int32(),
-                     "body": pa.string()}
-            yield pa.RecordBatch.from_arrays([pa.array(out[k], type=t) for k, t in types.items()], names=list(types))
 
     return requests.select("scope", "url").mapInArrow(drain, PAGES_SCHEMA)

@@ -70,3 +70,11 @@ def test_time_steps_reach_every_record(spark):
     assert ids("a", "b", "c") == {s: list(range(len(times[s]))) for s in "abc"}
     with pytest.raises(Exception, match="names itself as the next page"):  # more records of one time than a page holds
         ids("d")
+
+
+def test_retry_after_takes_seconds_or_a_date():
+    from datetime import datetime, timezone
+
+    from changeflow.sources.fetch import retry_after
+    now = datetime(2025, 3, 1, 12, 0, 0, tzinfo=timezone.utc)
+    assert [retry_after(v, now) for v in ("3", "Sat, 01 Mar 2025 12:00:30 GMT", "Sat, 01 Mar 2025 11:00:00 GMT", "soon", None)] == [3.0, 30.0, 0.0, None, None]
