@@ -16,9 +16,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Encoding the parts one by one therefore gives the ids of the whole text.
 CUT = re.compile(r"(?= \S)")
 
-#: Longer words aren't remembered. A remembered one takes about ``WORD_BYTES``, and ``MET`` flags tell
-#: which words were met before.
-LONG, WORD_BYTES, MET = 40, 250, 1 << 23
+#: Longer words aren't remembered. A remembered one takes about ``WORD_BYTES``.
+LONG, WORD_BYTES = 40, 250
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -38,20 +37,18 @@ class Shown(dict):
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering the ids of words it meets again.
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering the ids of words it has met.
 
-    A word is remembered from its second meeting on, unless it is long. The memory is emptied when it takes
-    about ``most_bytes``.
+    Long words aren't remembered, and the memory is emptied when it takes about ``most_bytes``.
     """
 
-    def __init__(self, path: str, end_id: int, most_bytes: int = 128_000_000):
+    def __init__(self, path: str, end_id: int, most_bytes: int = 200_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.uint32(end_id).astype("<u4").tobytes()
-        self.most_bytes, self.size = most_bytes, 0
-        self.met = bytearray(MET)
+        self.most_bytes = most_bytes
         self.shown = Shown(self.tokenizer)
         self.known: dict[str, bytes | None] = {}
 
@@ -74,16 +71,12 @@ class Encoder:
         return out
 
     def _forget(self, learned: list[str]) -> None:
-        """Drop the words just learned that weren't met before, by a hash, and long ones."""
+        """Drop the long ones of the words just learned, and all words once they take too much memory."""
         for word in learned:
-            place = hash(word) % MET
-            if self.met[place] and len(word) <= LONG:
-                self.size += WORD_BYTES
-            else:
-                self.met[place] = 1
+            if len(word) > LONG:
                 del self.known[word]
-        if self.size > self.most_bytes:
-            self.known, self.size = {}, 0
+        if len(self.known) * WORD_BYTES > self.most_bytes:
+            self.known = {}
 
     def _encoded(self, parts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
