@@ -7,6 +7,10 @@ always stands for one value in the document. A document may hold a window many t
 values each time, so the values are compared from every place where the question could begin: each
 window counts where it stands nearest to its place in the question.
 
+Questions shorter than a window are looked up at their own width, from three words on, and must stand in
+the document word for word: so few template words fit too many texts. Questions of one or two words are
+only found in texts that say nothing else.
+
 The benchmark is the query set: its windows go to the tasks in blocks of bounded size, and every
 document meets every block.
 """
@@ -21,6 +25,8 @@ from changeflow.llm.frames import map_batches, saved, table
 from changeflow.llm.shingles import windows, word_hashes
 
 WINDOW, SIMILARITY = 5, 0.8
+#: Shorter questions than this aren't looked for inside longer texts.
+SHORTEST = 3
 #: Window hashes that are sent to the tasks at once (8 bytes each).
 BLOCK_WINDOWS = 2_000_000
 #: Words that are units when they follow a number.
@@ -63,18 +69,23 @@ def _unit_hashes() -> np.ndarray:
     return word_hashes([" ".join(UNITS).encode()])[0]
 
 
-def _placed_windows(words: np.ndarray) -> tuple[np.ndarray, int]:
-    """The hash of the window at each place, and the windows' width. A text shorter than a window is
-    one window."""
-    width = min(WINDOW, len(words))
-    return (windows(words, width) if width else words), width
+def _window_width(words: np.ndarray) -> int:
+    """A text shorter than a window is one window."""
+    return min(WINDOW, len(words))
+
+
+def _windows_at(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the window at each place. Each width has hashes of its own."""
+    return windows(words, width) + np.uint64(WINDOW - width)
 
 
 def template_windows(texts: list[str | None], wanted: np.ndarray | None = None) -> list[list[int]]:
-    """Per text the distinct window hashes (those in ``wanted``, if given)."""
+    """Per text the distinct window hashes, or those in ``wanted``, also of shorter windows."""
     out = []
     for words, _ in templates(texts):
-        hashes, _ = _placed_windows(words)
+        widest = _window_width(words)
+        widths = {widest} if wanted is None else {widest, *range(SHORTEST, widest)}
+        hashes = np.concatenate([_windows_at(words, w) for w in sorted(widths) if w] or [words])
         if wanted is not None and len(wanted):
             hashes = hashes[wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes]
         out.append(np.unique(hashes).astype(np.int64).tolist())
@@ -84,9 +95,12 @@ def template_windows(texts: list[str | None], wanted: np.ndarray | None = None)
 def filled_alike(question: tuple[np.ndarray, np.ndarray], text: tuple[np.ndarray, np.ndarray], similarity: float) -> bool | None:
     """Whether values differ where ``text`` fills the question's placeholders consistently, or None
     if it does so nowhere. Both are given as ``templates`` returns them."""
-    (asked, width), (held, text_width) = _placed_windows(question[0]), _placed_windows(text[0])
-    if width != text_width:
+    width, text_width = _window_width(question[0]), _window_width(text[0])
+    if not width or width > text_width or width < min(SHORTEST, text_width):
         return None
+    if len(text[0]) > len(question[0]) < WINDOW:
+        return False if (_windows_at(text[1], width) == _windows_at(question[1], width)).any() else None
+    asked, held = _windows_at(question[0], width), _windows_at(text[0], width)
     order = np.argsort(held, kind="stable")
     ranked = held[order]
     found, first = np.unique(asked, return_index=True)

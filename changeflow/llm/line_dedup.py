@@ -17,7 +17,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.frames import map_batches, saved, table
+from changeflow.llm.frames import map_batches, saved, table, unused
 
 #: Shorter blocks, such as a heading or a greeting, stay.
 MIN_BLOCK_WORDS = 8
@@ -149,11 +149,14 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Da
         return align
 
     cuts = (map_batches(both, "id long, cut array<int>", make).where("size(cut) > 0")
-            .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("_cut")))
-    kept = F.array_join(F.filter(_lines(F.col("text")), lambda x, i: ~F.array_contains("_cut", i)), "\n")
-    out = docs.join(cuts.withColumnRenamed("id", "_id"), key == F.col("_id"), "left")
-    return (out.withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(kept))
-            .withColumn("_lines_removed", F.coalesce(F.size("_cut"), F.lit(0)).cast("long")).select(*docs.columns, "_lines_removed"))
+            .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut")))
+    owner, cut_lines = unused(docs, "_owner"), unused(docs, "_cut")
+    gone = F.col(cut_lines)
+    kept = F.array_join(F.filter(_lines(F.col("text")), lambda x, i: ~F.array_contains(gone, i)), "\n")
+    out = docs.join(cuts.select(F.col("id").alias(owner), F.col("cut").alias(cut_lines)), key == F.col(owner), "left")
+    return (out.withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(kept))
+            .withColumn("_lines_removed", F.coalesce(F.size(gone), F.lit(0)).cast("long"))
+            .select(*[F.col(f"`{c}`") for c in docs.columns], "_lines_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -60,14 +60,15 @@ def scan(queries: np.ndarray, turned_queries: np.ndarray, query_ids: np.ndarray,
         alive = np.flatnonzero(ids != own)
         if len(alive) > k:
             first = alive[np.linspace(0, len(alive) - 1, min(len(alive), 8 * k)).astype(int)]
-            limit = np.partition(((turned[first] - turned_query) ** 2).sum(axis=1), k - 1)[k - 1]
-            partial = np.zeros(len(alive))
+            near = ((turned[first] - turned_query) ** 2).sum(axis=1)
+            order = np.argpartition(near, k - 1)[:k]
+            limit, partial, safe = near[order].max(), np.zeros(len(alive)), np.isin(alive, first[order])
             for j, block in enumerate(blocks):
                 partial += ((block[alive] - turned_query[j * COLUMNS : (j + 1) * COLUMNS]) ** 2).sum(axis=1)
                 seen = min(size, (j + 1) * COLUMNS)
                 chance = 1 + (SURE / np.sqrt(seen) if seen < size else 1e-6)
-                keep = partial <= limit * seen / size * chance**2 + 1e-9
-                alive, partial = alive[keep], partial[keep]
+                keep = safe | (partial <= limit * seen / size * chance**2 + 1e-9)
+                alive, partial, safe = alive[keep], partial[keep], safe[keep]
         exact = np.sqrt(((vectors[alive] - query) ** 2).sum(axis=1))
         best = np.lexsort((ids[alive], exact))[:k]
         out += [(int(own), int(v), float(s)) for v, s in zip(ids[alive[best]], exact[best])]
@@ -80,7 +81,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, probes: float = 0
 
     ``vectors`` has ``vec_id, embedding``; other columns are left out. ``probes`` is the share of lists
     that a query visits: 0.7 finds nine in ten neighbours even where vectors form no clusters at all, far
-    less is enough where they do. Unusable vectors (see ``usable``) and rows without ``vec_id`` take no part,
+    less is enough where they do. A query goes on to further lists until they hold ``k`` other vectors, so it
+    gets ``k`` results wherever there are as many. Unusable vectors (see ``usable``) and rows without ``vec_id`` take no part,
     nor do vectors whose length isn't the most common one; repeated rows count once.
     """
     spark = vectors.sparkSession
@@ -99,26 +101,38 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, probes: float = 0
     rotation = np.linalg.qr(np.random.default_rng(3).normal(size=(size, size)))[0]
     visits = max(1, round(probes * len(centroids)))
 
-    def make():
-        def place(batch):
+    def place():
+        def run(batch):
             values = np.array(batch.column(1).flatten(), np.float64).reshape(-1, size)
-            far = _squares(values, centroids)
-            near = np.argsort(far, axis=1, kind="stable")[:, :visits] if visits < len(centroids) else np.tile(np.arange(len(centroids)), (len(batch), 1))
-            asks = np.array(batch.column(2).to_pylist(), bool)
             return {"vec_id": batch.column(0), "vector": [v.tobytes() for v in values],
-                    "turned": [v.tobytes() for v in (values @ rotation).astype(np.float32)], "list": far.argmin(axis=1),
-                    "probes": [p.tolist() if q else None for p, q in zip(near, asks)]}
-        return place
+                    "turned": [v.tobytes() for v in (values @ rotation).astype(np.float32)],
+                    "list": _squares(values, centroids).argmin(axis=1), "is_query": batch.column(2)}
+        return run
 
-    indexed = saved(map_batches(rows, "vec_id long, vector binary, turned binary, list int, probes array<int>", make)
+    indexed = saved(map_batches(rows, "vec_id long, vector binary, turned binary, list int, is_query boolean", place)
                     .dropDuplicates(["vec_id"]), "vectors")
-    asked = indexed.where("probes is not null").select("vec_id", "vector", "turned", F.explode("probes").alias("list"))
-    blocks = lambda df: {r["list"]: -(-r["count"] // BLOCK) for r in df.groupBy("list").count().collect()}  # a row per list
-    held, asking = blocks(indexed), blocks(asked)
+    lengths = lambda df: {r["list"]: r["count"] for r in df.groupBy("list").count().collect()}  # a row per list
+    held = lengths(indexed)
+    lengths_by_list = np.array([held.get(i, 0) for i in range(len(centroids))])
+
+    def probe():
+        def run(batch):
+            values = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float64).reshape(-1, size)
+            near = np.argsort(_squares(values, centroids), axis=1, kind="stable")
+            enough = (np.cumsum(lengths_by_list[near], axis=1) <= k).sum(axis=1) + 1  # the query itself is in a list, too
+            return {"vec_id": batch.column(0), "vector": batch.column(1), "turned": batch.column(2),
+                    "probes": [lists[: max(visits, n)].tolist() for lists, n in zip(near, enough)]}
+        return run
+
+    asked = saved(map_batches(indexed.where("is_query").select("vec_id", "vector", "turned"),
+                              "vec_id long, vector binary, turned binary, probes array<int>", probe), "queries")
+    asked = asked.select("vec_id", "vector", "turned", F.explode("probes").alias("list"))
+    blocks = lambda counts: {i: -(-n // BLOCK) for i, n in counts.items()}
+    held, asking = blocks(held), blocks(lengths(asked))
     number = lambda counts: F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in (counts or {-1: 1}).items() for x in kv]), F.col("list")), F.lit(1))
     every = lambda counts: F.explode(F.sequence(F.lit(0), (number(counts) - 1).cast("int")))
     mine = lambda counts: F.pmod(F.xxhash64("vec_id"), number(counts)).cast("int")
-    kept = indexed.drop("probes").withColumn("block", mine(held)).withColumn("turn", every(asking))
+    kept = indexed.drop("is_query").withColumn("block", mine(held)).withColumn("turn", every(asking))
     asked = asked.withColumn("turn", mine(asking)).withColumn("block", every(held))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:

@@ -167,6 +167,13 @@ def test_repeated_strings_equal_brute_force(docs, no_docs, texts):
     assert substrings.cut_repeats(no_docs).count() == 0
 
 
+def test_columns_of_any_name_stay(spark):
+    block = "one two three four five six seven eight nine"
+    df = spark.createDataFrame([(1, block, "x", 1, "p"), (2, f"new\n{block}", "y", 2, "q")], "doc_id long, text string, _id string, _cut int, `a.b` string")
+    got = {r.doc_id: (r.text, r["_id"], r["_cut"], r["a.b"]) for r in line_dedup.drop_repeated_lines(df).collect()}
+    assert got == {1: (block, "x", 1, "p"), 2: ("new", "y", 2, "q")}
+
+
 def test_later_document_loses_the_common_block(spark, no_docs):
     block = "this passage of eight words stands in both\nand goes on"
     df = spark.createDataFrame([(1, f"first\n{block}\nend"), (2, f"second\n{block}\nlast"), (3, "end"), (4, None), (5, block)], "doc_id long, text string")
@@ -222,6 +229,14 @@ def test_questions_are_found_after_similar_text(spark):
     assert {r.doc_id: r.changed for r in decontaminate.contaminated(df, items).collect()} == {1: False, 2: True, 3: False, 4: False}
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    df = spark.createDataFrame([(1, "Please say: How much is 17? And who wrote it, then?"), (2, "How much is 18, and who paid it?"), (3, "Paris"),
+                                (4, "He saw Paris again."), (5, "How much is 18"), (6, None), (7, "")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "How much is 17"), (2, "Who wrote it"), (3, "Paris"), (4, None), (5, "")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.changed for r in decontaminate.contaminated(df, items).collect()}
+    assert got == {(1, 1): False, (1, 2): False, (3, 3): False, (5, 1): True}
+
+
 def test_held_out_languages(spark):
     found = language.document_languages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
@@ -315,3 +330,11 @@ def test_neighbours_reach_recall(spark):
     assert hits >= 0.9 * 10 * len(got)
     assert [v for _, v, _ in sorted(got[0])] == list(range(700, 710))
     assert neighbours.nearest(df.where("false"), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("n", [2, 9, 20, 30, 60])
+def test_few_vectors_still_have_all_neighbours(spark, n):
+    points = np.random.default_rng(n).normal(size=(n, 8)).round(3)
+    df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, F.col("vec_id") % 4 == 0).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {i: min(10, n - 1) for i in range(0, n, 4)}
