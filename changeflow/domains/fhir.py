@@ -151,19 +151,6 @@ def medication_columns(v: Column) -> list[Column]:
     ]
 
 
-def care_record_columns(v: Column) -> list[Column]:
-    """Shared fields of CarePlan, Goal, Device and DocumentReference."""
-    return [
-        s(v, "status").alias("status"),
-        F.coalesce(s(v, "lifecycleStatus"), s(v, "status")).alias("lifecycle_status"),
-        reference_or(v, "subject", "patient").alias("subject_reference"),
-        F.coalesce(s(v, "title"), s(v, "description", "text"), s(v, "description"),
-                   s(v, "deviceName", 0, "name"), s(v, "type", "text")).alias("title"),
-        F.coalesce(ts(v, "period", "start"), ts(v, "startDate"), ts(v, "date"), ts(v, "manufactureDate")).alias("started"),
-        F.transform(arr(v, "category"), codeable_concept).alias("categories"),
-    ]
-
-
 def first_match(items: Column, field: str, value: str, pick) -> Column:
     """``pick`` applied to the first element whose ``field`` equals ``value``."""
     hit = F.get(F.filter(items, lambda x: s(x, field) == value), 0)

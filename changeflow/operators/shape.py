@@ -41,6 +41,17 @@ def leaf_paths(df: DataFrame, id_col: str, v_col: str, stop_at: Sequence[str] =
     return leaves
 
 
+#: Kinds of scalars in the schema text of a variant.
+_SCALAR_KIND = r": (STRING|BIGINT|DOUBLE|FLOAT|BOOLEAN|VOID|DECIMAL\(\d+,\d+\))(?=[,>])"
+
+
+def distinct_shapes(df: DataFrame, v_col: str) -> DataFrame:
+    """``shape, v, rows``: one value for each set of keys and nesting that occurs in ``v_col``, and how many rows have
+    it. Payloads of one source share few shapes, so what depends on keys alone is worked out on few rows."""
+    shape = F.regexp_replace(F.schema_of_variant(v_col), _SCALAR_KIND, ": X")
+    return df.groupBy(F.xxhash64(shape).alias("shape"), shape.alias("keys")).agg(F.first(v_col).alias("v"), F.count("*").alias("rows")).drop("keys")
+
+
 def path_prefixes(p: Column) -> Column:
     """All dotted prefixes of a path, itself included: 'a.b.c' gives ['a', 'a.b', 'a.b.c']."""
     parts = F.split(p, r"\.")

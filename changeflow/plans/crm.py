@@ -19,7 +19,7 @@ from changeflow.functions.json import canonical, get, is_object_text, kind, pars
 from changeflow.functions.times import decode_source_time
 from changeflow.operators import changes as ch
 from changeflow.operators import incremental as inc
-from changeflow.operators.shape import leaf_paths, path_prefixes
+from changeflow.operators.shape import distinct_shapes, leaf_paths, path_prefixes
 from changeflow.sources.landed import read_table
 from changeflow.sources.tables import stored
 
@@ -294,8 +294,9 @@ def crm_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     declared = declared_paths()
     prefixes = sorted({".".join(d.split(".")[:i]) for d in declared for i in range(1, d.count(".") + 2)})
     rows = parsed_changes(changes_table(spark, root), "change_id").dropDuplicates(["change_id"])
-    observed = leaf_paths(rows, "change_id", "v", stop_at=OPEN_SUBTREES).distinct()
-    counts = observed.groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
+    shapes = stored(distinct_shapes(rows, "v").select(F.struct("shape", "rows").alias("shape"), F.to_json("v").alias("example")), "crm-shapes")
+    observed = leaf_paths(shapes.select("shape", parse(F.col("example")).alias("v")), "shape", "v", stop_at=OPEN_SUBTREES).distinct()
+    counts = stored(observed.groupBy("path").agg(F.sum("shape.rows").alias("rows")), "crm-paths")
     top = F.split(F.col("path"), r"\.").getItem(0)
     undeclared = counts.where(~(F.col("path").isin(prefixes) | top.isin(OPEN_SUBTREES))).select(
         "path", F.lit("undeclared").alias("status"), "rows")
@@ -388,42 +389,33 @@ def decode_erp_times(spark: SparkSession, root: str) -> DataFrame:
 CONTACT_FIELDS = ["email", "firstname", "lastname", "lifecyclestage"]
 
 
-def conform_contacts(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(conformed contacts, quarantined rows with the raw payload and the failing fields)."""
-    rows = (changes.where(F.col("object_type") == "contacts")
-            .select("change_id", "record_id", "payload", parse(F.col("payload")).alias("v"),
-                    is_object_text(F.col("payload")).alias("_is_obj")))
-    v = F.col("v")
-
-    def node(*p):
-        return sub(v, path("properties", *p))
-
-    typed = {f: F.when(coerce.present(node(f)), get(node(f), "$", "string")) for f in CONTACT_FIELDS}
-    typed["is_subscribed"] = coerce.to_boolean(node("is_subscribed"))
-    typed["birthdate"] = coerce.to_date(node("birthdate"))
-    typed["num_employees"] = coerce.to_long(node("num_employees"))
-    typed["last_activity"] = coerce.to_timestamp(node("last_activity"))
-    addr = node("address")
-    addr_ok = ~coerce.present(addr) | (kind(addr) == "OBJECT")
-    typed["address"] = F.when(coerce.present(addr) & (kind(addr) == "OBJECT"), F.struct(
-        *[F.try_variant_get(addr, path(k), "string").alias(k) for k in ["city", "postal_code", "country"]]))
-    failures = F.filter(F.array(
-        *[F.when(coerce.fails(node(f), typed[f]), F.lit(f)) for f in ["birthdate", "num_employees", "last_activity"]],
-        F.when(~addr_ok, F.lit("address")),
-    ), lambda x: x.isNotNull())
-    staged = rows.select("change_id", "record_id", "payload", "_is_obj",
-                         *[typed[k].alias(k) for k in typed], failures.alias("_failed"))
-    good = staged.where(F.col("_is_obj") & (F.size("_failed") == 0)).drop("payload", "_is_obj", "_failed")
-    bad = staged.where(~F.col("_is_obj") | (F.size("_failed") > 0)).select(
-        "change_id", "record_id", "payload",
-        F.when(~F.col("_is_obj"), F.array(F.lit("payload"))).otherwise(F.col("_failed")).alias("failed_fields"))
-    return good, bad
+def conform_contacts(changes: DataFrame) -> DataFrame:
+    """Contacts in the declared types with ``failed_fields``; where that isn't empty, ``payload`` keeps the raw
+    payload and the row belongs in quarantine. Fields, types and failures are worked out one after the other,
+    so that each payload is parsed and each value typed once."""
+    fields = [*CONTACT_FIELDS, "is_subscribed", "birthdate", "num_employees", "last_activity", "address"]
+    raw = {f: F.col(f"_{f}") for f in fields}
+    rows = changes.where(F.col("object_type") == "contacts").select("change_id", "record_id", "payload", parse(F.col("payload")).alias("v"))
+    nodes = rows.select("change_id", "record_id", "payload", (F.coalesce(kind(F.col("v")), F.lit("")) == "OBJECT").alias("_is_obj"),
+                        *[sub(F.col("v"), path("properties", f)).alias(f"_{f}") for f in fields])
+    address = F.struct(*[F.try_variant_get(raw["address"], path(k), "string").alias(k) for k in ["city", "postal_code", "country"]])
+    typed = {f: F.when(coerce.present(raw[f]), get(raw[f], "$", "string")) for f in CONTACT_FIELDS} | {
+        "is_subscribed": coerce.to_boolean(raw["is_subscribed"]), "birthdate": coerce.to_date(raw["birthdate"]),
+        "num_employees": coerce.to_long(raw["num_employees"]), "last_activity": coerce.to_timestamp(raw["last_activity"]),
+        "address": F.when(kind(raw["address"]) == "OBJECT", address)}
+    strict = ["birthdate", "num_employees", "last_activity", "address"]
+    values = nodes.select("change_id", "record_id", "payload", "_is_obj", *[coerce.present(raw[f]).alias(f"_{f}") for f in strict],
+                          *[typed[f].alias(f) for f in fields])
+    failed = F.array_compact(F.array(*[F.when(raw[f] & F.col(f).isNull(), F.lit(f)) for f in strict]))
+    checked = values.withColumn("failed_fields", F.when(F.col("_is_obj"), failed).otherwise(F.array(F.lit("payload"))))
+    return checked.select("change_id", "record_id", *fields, "failed_fields", F.when(F.size("failed_fields") > 0, F.col("payload")).alias("payload"))
 
 
 def conform_crm_contacts(spark: SparkSession, root: str) -> DataFrame:
-    """Contact payloads conformed to the declared typed schema; failing rows are quarantined."""
-    good, bad = conform_contacts(changes_table(spark, root))
-    stored(bad, "contacts-quarantine")
+    """Contact payloads conformed to the declared typed schema. Failing rows are written to a folder of their
+    own, with the raw payload and the fields that failed."""
+    rows = conform_contacts(changes_table(spark, root)).withColumn("quarantined", F.size("failed_fields") > 0)
+    good = stored(rows, "contacts", "quarantined").where("not quarantined")
     return good.dropDuplicates(["change_id"]).select(
         "change_id", "record_id", *CONTACT_FIELDS, "is_subscribed", "birthdate", "num_employees",
         "last_activity", "address")

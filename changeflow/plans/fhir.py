@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timezone
+from functools import reduce
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.domains import fhir
+from changeflow.domains.fhir_types import RESOURCE_TYPES, column_name, typed_resource, typed_table
 from changeflow.operators.changes import latest_per_key
 from changeflow.operators.incremental import check_cursor_contract
 from changeflow.session import checkpoint_root, ship_package
@@ -73,8 +75,33 @@ def fhir_medications(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fhir_care_records(spark: SparkSession, root: str) -> DataFrame:
-    """Typed CarePlan, Goal, Device and DocumentReference rows (shared columns)."""
-    return _typed(spark, root, ["CarePlan", "Goal", "Device", "DocumentReference"], fhir.care_record_columns, True)
+    """Current care plans, goals, devices and document references. Each type has its own elements, in the
+    struct column named after it; the structs of the other types are null."""
+    return care_records(current(spark, root))
+
+
+def care_records(resources: DataFrame) -> DataFrame:
+    kinds = ["CarePlan", "Goal", "Device", "DocumentReference"]
+    typed = [F.when(F.col("resource_type") == k, typed_resource(F.col("raw_json"), k)).alias(column_name(k)) for k in kinds]
+    return resources.where(F.col("resource_type").isin(kinds)).select("resource_type", "id", "last_updated", *typed)
+
+
+def load_typed_tables(resources: DataFrame, target: str | None = None) -> DataFrame:
+    """Write the current resources of every known type to a typed table of its own below ``target`` (by default
+    the shared work folder). One row per type: its table's folder, rows, and the offset to go on from."""
+    latest = stored(fhir.current_resources(resources).where(F.col("resource_type").isin(*RESOURCE_TYPES)), "fhir-current", "resource_type")
+    loads = []
+    for kind in RESOURCE_TYPES:
+        table = stored(typed_table(latest, kind), f"fhir-{kind}", target=target)
+        folder = F.regexp_extract(F.first("_metadata.file_path"), "^(.*)/[^/]*$", 1)
+        loads.append(table.select("last_updated", "_metadata").agg(folder.alias("table_path"), F.count("*").alias("rows"), F.max("last_updated").alias("next_offset"))
+                     .select(F.lit(kind).alias("resource_type"), "table_path", "rows", "next_offset"))
+    return reduce(DataFrame.union, loads)
+
+
+def fhir_typed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Typed tables of all clinical resource types, from landed bundles and API pages."""
+    return load_typed_tables(fhir.bundle_resources(read_table(spark, root, "fhir_bundles")).unionByName(page_resources(spark, root))).drop("table_path")
 
 
 def fhir_national_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -48,3 +48,25 @@ def test_quarantine_is_written_apart(spark, landed):
     assert {(r.change_id, r.reason) for r in bad.collect()} == {(2, "null_cursor"), (3, "empty_payload"), (4, "bad_json"), (5, "not_object")}
     apart = {flag: [f for f in bad.inputFiles() if f"quarantined={flag}/" in f] for flag in ("true", "false")}
     assert spark.read.parquet(*apart["true"]).count() == 4 and spark.read.parquet(*apart["false"]).count() == 1
+
+
+def test_contacts_that_fail_keep_their_payload(spark):
+    payloads = {1: '{"properties": {"email": 5, "is_subscribed": "no", "birthdate": "3/4/1990", "num_employees": "3.7", "address": {"city": "A", "x": 1}}}',
+                2: '{"properties": {"birthdate": "soon", "num_employees": "", "address": "here"}}', 3: "[1]", 4: None, 5: "{", 6: '{"properties": {"address": {}, "email": null}}'}
+    rows = [(k, "acc", "contacts", "r", None, "upsert", False, None, p) for k, p in payloads.items()] + [change(7, "r", 1)]
+    got = {r.change_id: r for r in crm.conform_contacts(spark.createDataFrame(rows, SCHEMAS["crm_changes"])).collect()}
+    assert {k: r.failed_fields for k, r in got.items()} == {
+        1: [], 2: ["birthdate", "num_employees", "address"], 3: ["payload"], 4: ["payload"], 5: ["payload"], 6: []}
+    assert (got[1].email, got[1].is_subscribed, got[1].birthdate, got[1].num_employees) == ("5", False, dt.date(1990, 3, 4), 3)
+    assert tuple(got[1].address) == ("A", None, None) and tuple(got[6].address) == (None, None, None) and got[6].email is None
+    assert got[1].payload is None and got[2].payload == payloads[2]
+
+
+def test_schema_drift_counts_changes_by_path(spark, landed):
+    payloads = ['{"id": 1, "properties": {"new": 1.5}}', '{"id": 2, "properties": {"new": 10.25, "deep": {"a": {"b": null}}}}', '{"properties": {"new": {}}}',
+                '{"associations": {"x": {"y": 1}}, "line_items": [{"z": 1}]}', "[1]"]
+    rows = [change(k, "r", 1, p) for k, p in enumerate(payloads)]
+    got = {(r.path, r.status): r.rows for r in crm.crm_schema_drift(spark, landed("drift", rows + rows[:1])).collect()}
+    assert {k[0]: n for k, n in got.items() if k[1] == "undeclared"} == {"properties.new": 3, "properties.deep.a.b": 1}
+    unseen = {path for path, status in got if status == "unseen"}
+    assert {"createdAt", "properties.email", "properties.address.city"} <= unseen and not {"id", "associations", "line_items"} & unseen
