@@ -21,12 +21,12 @@ def norm(v):
         return v
     if isinstance(v, (float, decimal.Decimal)):
         return float(f"{float(v):.9g}")
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 
