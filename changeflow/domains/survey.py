@@ -69,15 +69,18 @@ def answers(responses: DataFrame) -> DataFrame:
 
 
 def rollup(ans: DataFrame) -> DataFrame:
-    """Per question: count and percentage per choice, other-text answers, and numeric statistics."""
+    """Per question: count and percentage per choice, other-text answers, and numeric statistics. An answer
+    that lists a choice twice counts once for it."""
     q = ["survey_id", "question"]
     answered = ans.groupBy(*q).agg(F.count_distinct("response_key").alias("_answered"))
-    choices = ans.select(*q, "response_key", F.explode_outer(F.split("choice_id", ",")).alias("choice_id"), "text_entry")
+    listed = F.split("choice_id", ",")
+    marked = F.transform(listed, lambda c, i: F.struct(c.alias("choice_id"), (F.array_position(listed, c) == i + 1).alias("first")))
+    choices = ans.select(*q, F.explode(marked).alias("c")).select(*q, "c.*")
     numeric = choices.select(*q, F.col("choice_id").try_cast("double").alias("_x")).where(F.col("_x").isNotNull())
     stats = numeric.groupBy(*q).agg(F.min("_x").alias("min"), F.max("_x").alias("max"), F.avg("_x").alias("mean"),
                                     F.median("_x").alias("median"))
-    per_choice = choices.where(F.col("choice_id").isNotNull()).groupBy(*q, "choice_id").agg(
-        F.count(F.lit(1)).alias("count")).withColumn("other_text", F.array().cast("array<string>"))
+    per_choice = choices.groupBy(*q, "choice_id").agg(
+        F.count_if("first").alias("count")).withColumn("other_text", F.array().cast("array<string>"))
     texts = ans.groupBy(*q).agg(
         F.count_if(F.col("choice_id").isNull()).alias("count"),
         F.array_sort(F.collect_list(F.when(F.col("text_entry") != "", F.col("text_entry")))).alias("other_text"))
