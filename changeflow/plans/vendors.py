@@ -204,9 +204,19 @@ def attribution_events(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(typed, keys, ["fetched_at", "page_id", "position"], values)
 
 
+def attribution_apps(spark: SparkSession, root: str) -> DataFrame:
+    """The apps that the last run listed."""
+    records = page_records(successful_pages(spark, root, "mobile_attribution").where("table_name = 'apps'")).select(
+        *PLACE, F.lit(None).cast("timestamp").alias("modified_at"), _text("id").alias("app_id"),
+        *[_text(f"attributes.{f}").alias(f"app_{f}") for f in ("name", "platform", "currency")])
+    return current(records.where("app_id is not null or position is null"), ["app_id"], "mobile-apps").select(
+        "table_name", "app_id", "app_name", "app_platform", "app_currency")
+
+
 def mobile_attribution_load(spark: SparkSession, root: str) -> DataFrame:
-    """Install, in-app event and uninstall reports of all apps, one table per report."""
-    return stored(attribution_events(spark, root), "mobile-attribution", "table_name")
+    """The listed apps, and the install, in-app event and uninstall reports of all apps, one table each."""
+    rows = attribution_events(spark, root).unionByName(attribution_apps(spark, root), allowMissingColumns=True)
+    return stored(rows, "mobile-attribution", "table_name")
 
 
 def install_revenue_by_source(spark: SparkSession, root: str, days: int = 7) -> DataFrame:

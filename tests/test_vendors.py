@@ -62,6 +62,16 @@ def test_install_revenue(spark, landed):
                    (dt.date(2025, 3, 2), True, None, 1, 0.0, 1, 0.0)}
 
 
+def test_apps_of_the_last_run_are_loaded_with_their_reports(spark, landed):
+    source = "mobile_attribution"
+    app = lambda name, title: {"id": name, "type": "app", "attributes": {"name": title, "platform": "ios"}}
+    root = landed([(source, "apps", None, 0, 200, {"data": [app("a", "Old"), app("gone", "Gone")]}), (source, "apps", None, 1, 500, None),
+                   (source, "apps", None, 1, 200, {"data": [app("a", "New"), app("b", "B"), {"type": "app"}]}),
+                   (source, "installs_report", "a", 0, 200, HEADER + "2025-03-01 10:00:00,install,,x,,\r\n")])
+    got = {(r.table_name, r.app_id, r.app_name, r.app_platform, r.attribution_id) for r in vendors.mobile_attribution_load(spark, root).collect()}
+    assert got == {("apps", "a", "New", "ios", None), ("apps", "b", "B", "ios", None), ("installs_report", "a", None, None, "x")}
+
+
 def test_incremental_and_full_tables(spark, landed):
     ads = "marketplace_ads"
     root = landed([
