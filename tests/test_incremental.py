@@ -1,9 +1,11 @@
 """Trees of any depth, offsets by scope, and tables compared with a full read, on small built rows."""
 
 import datetime as dt
+import random
+from collections import Counter
 
 from changeflow.operators.changes import table_difference
-from changeflow.operators.incremental import commit_offsets, saved_offsets
+from changeflow.operators.incremental import batch_bounds, commit_offsets, numbered_batches, saved_offsets
 from changeflow.operators.relate import flatten_hierarchy
 
 
@@ -32,3 +34,23 @@ def test_difference_to_a_full_read_finds_deletes(spark):
         [("same", 1), ("changed", 1), ("gone", 1), ("null", None)], [("same", 1), ("changed", 2), ("new", None), ("null", None)]))
     assert {tuple(r) for r in table_difference(old, new, "id", "v").collect()} == {
         ("changed", "update", 1, 2), ("gone", "delete", 1, None), ("new", "insert", None, None)}
+
+
+def test_all_batches_are_found_at_once(spark):
+    draw = random.Random(3)
+    feed = [draw.randrange(400) ** 2 for _ in range(3000)] + [777] * 250 + [None] * 5
+    df = spark.createDataFrame([(v,) for v in feed], "v long").selectExpr("timestamp_micros(v) AS at")
+    counts, want, rows = sorted(Counter(v for v in feed if v is not None).items()), [], 0
+    for value, n in counts:
+        rows += n
+        if rows >= 100 or value == counts[-1][0]:
+            want.append((value, rows))
+            rows = 0
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that batches cross ranges
+    try:
+        assert batch_bounds(df, "at", 100) == want
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    numbered = numbered_batches(df, "at", [high for high, _ in want]).groupBy("batch_no").count().orderBy("batch_no").collect()
+    assert [tuple(r) for r in numbered] == [(k, n) for k, (_, n) in enumerate(want, 1)]
+    assert batch_bounds(df.where("at is null"), "at", 100) == []
