@@ -49,15 +49,17 @@ def dense_index(df: DataFrame, order: Sequence[str], name: str = "row_index", st
                 partitions: int | None = None) -> DataFrame:
     """Consecutive row numbers in ``order`` without a single-task window: rows are range
     partitioned, numbered inside each partition, and offset by the sizes of earlier partitions
-    (one small row per partition). The partitioned rows are written to the checkpoint folder once:
-    range borders are sampled, so a second run of the partitioning could deal rows differently."""
+    (one small row per partition). The numbered rows are written to the checkpoint folder once:
+    range borders are sampled, so a second run of the partitioning could deal rows differently.
+    Without ``partitions`` the session's shuffle partitions are used, merged while they are small."""
     from pyspark.sql import Window
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).withColumn("_p", F.spark_partition_id()).checkpoint()
-    local = ranged.withColumn("_l", F.row_number().over(Window.partitionBy("_p").orderBy(*order)))
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    # The id holds the partition above bit 33 and the row's place in it below.
+    local = ranged.sortWithinPartitions(*order).withColumn("_l", F.monotonically_increasing_id()).checkpoint()
+    local = local.withColumns({"_p": F.shiftright("_l", 33), "_l": F.col("_l").bitwiseAND(F.lit((1 << 33) - 1))})
     sizes = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return (local.join(F.broadcast(offsets.select("_p", "_off")), "_p")
-            .withColumn(name, (F.col("_off") + F.col("_l") + F.lit(start - 1)).cast("long"))
+            .withColumn(name, (F.col("_off") + F.col("_l") + F.lit(start)).cast("long"))
             .drop("_p", "_l", "_off"))
