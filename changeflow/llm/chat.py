@@ -1,10 +1,8 @@
 """Chat formatting by prefix-target expansion, in DataFrame functions only.
 
 Every assistant turn becomes an example of its own: all turns before it are context and only that
-reply is trainable. Examples of one conversation share their beginnings, so they are stored as one
-row per turn instead of one copy of the context per reply; the example of a trainable row is its
-``segment`` after the segments of all earlier rows. Output thus grows with the turns, however long
-a conversation is.
+reply is trainable. ``reply_examples`` formats the turns, one row each, and ``full_examples`` writes
+every example out with its whole context.
 """
 
 from __future__ import annotations
@@ -44,29 +42,34 @@ def reply_examples(turns: DataFrame, trainable_role: str = "assistant") -> DataF
 
 
 def full_examples(examples: DataFrame) -> DataFrame:
-    """Each example written out: ``conv_id, position, context, reply``. The contexts of one
-    conversation repeat its turns, so this suits conversations of ordinary length."""
-    before = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    return (examples.withColumn("context", F.array_join(F.collect_list("segment").over(before), ""))
-            .where("trainable").select("conv_id", "position", "context", F.col("segment").alias("reply")))
+    """Each example written out: ``conv_id, position, context, reply``, with all turns before the reply as
+    context. Turns after the last reply, or of a conversation without any, make up a last row whose ``reply``
+    is null, so that no turn is lost."""
+    order = Window.partitionBy("conv_id").orderBy("position")
+    context = F.collect_list("segment").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (examples.withColumns({"before": context, "last": F.lead("position").over(order).isNull()})
+            .where("trainable or last")
+            .select("conv_id", "position", F.concat(F.array_join("before", ""), F.when(F.col("trainable"), F.lit("")).otherwise(F.col("segment"))).alias("context"),
+                    F.when(F.col("trainable"), F.col("segment")).alias("reply")))
 
 
 def read_back(examples: DataFrame) -> DataFrame:
-    """Digest of each conversation as a reader of the formatted examples sees it."""
-    role = unescape(F.substring_index(F.substring_index("segment", TEXT, 1), TURN, -1))
-    text = unescape(F.substring_index(F.substring_index("segment", TEXT, -1), END, 1))
-    rows = examples.select("conv_id", F.struct("position", role.alias("role"), text.alias("text"), "trainable",
-                                               (F.col("context_chars") + F.length("segment")).alias("end")).alias("t"))
-    turns, loss = F.col("turns"), F.col("loss")
-    return (rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-            .withColumn("loss", F.array_join(F.transform(F.filter(turns, lambda t: t.trainable), lambda t: t.text), ""))
-            .select("conv_id", F.size(turns).cast("long").alias("n_turns"),
-                    F.sha2(F.array_join(F.transform(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))),
-                                        ""), 256).alias("turns_sha256"),
-                    F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
-                    F.array_max(F.transform(turns, lambda t: t.end)).cast("long").alias("formatted_chars")))
+    """Digest of each conversation as a reader of the written-out examples sees it: the turns are those of its
+    longest example, the loss covers the reply of every example, and ``formatted_chars`` counts all examples."""
+    role = lambda s: unescape(F.substring_index(F.substring_index(s, TEXT, 1), TURN, -1))
+    text = lambda s: unescape(F.substring_index(F.substring_index(s, TEXT, -1), END, 1))
+    whole = F.concat("context", F.coalesce("reply", F.lit("")))
+    segments = F.filter(F.split("whole", r"<\|end\|>"), lambda s: s != "")
+    rows = (examples.select("conv_id", "position", whole.alias("whole"), text(F.col("reply")).alias("target"))
+            .groupBy("conv_id").agg(F.max_by("whole", "position").alias("whole"), F.sum(F.length("whole")).alias("formatted_chars"),
+                                    F.sort_array(F.collect_list(F.struct("position", "target"))).alias("replies")))
+    loss = F.array_join(F.col("replies.target"), "")
+    return (rows.withColumns({"turns": segments, "loss": loss})
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                    F.sha2(F.array_join(F.transform("turns", lambda s: F.concat(role(s), F.lit("\n"), text(s), F.lit("\n"))), ""), 256).alias("turns_sha256"),
+                    F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars"))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format all conversations in ``turns`` and digest what a reader gets back."""
-    return read_back(reply_examples(turns))
+    """Format all conversations in ``turns``, write every example out and digest what a reader gets back."""
+    return read_back(full_examples(reply_examples(turns)))

@@ -269,6 +269,14 @@ def test_chat_round_trip(spark):
     assert got[2].loss_chars == 0 and got[None].n_turns == 1
     full = chat.full_examples(chat.reply_examples(df)).where("conv_id = 1").orderBy("position").collect()
     assert len(full) == 2 and full[1].context.startswith(full[0].context + full[0].reply)
+    assert got[1].formatted_chars == sum(len(r.context + r.reply) for r in full)
+
+
+def test_turns_after_the_last_reply_are_kept(spark):
+    # Made-up turns.
+    df = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (2, 0, "user", "d")], "conv_id long, turn long, role string, text string")
+    full = {(r.conv_id, r.position): (r.context.count(chat.TURN), r.reply is None) for r in chat.full_examples(chat.reply_examples(df)).collect()}
+    assert full == {(1, 1): (1, False), (1, 2): (3, True), (2, 0): (1, True)}
 
 
 def test_surrogates_keep_kind_and_identity(spark, no_docs):
