@@ -249,3 +249,13 @@ def test_dense_index_is_consecutive(spark):
     df = spark.range(1000).withColumn("k", F.col("id") * 7 % 1000)
     idx = [r[0] for r in dense_index(df, ["k"], "n", partitions=5).orderBy("k").select("n").collect()]
     assert idx == list(range(1, 1001))
+
+
+def test_dense_index_follows_the_shuffle_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = dense_index(spark.range(4000), ["id"], "n")
+        sizes = [r["count"] for r in numbered.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 4000 and max(sizes) < 1000
