@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from changeflow.llm import chat, decontaminate, language, line_dedup, near_duplicates, neighbours, packing, substrings, surrogates, token_file
+from changeflow.llm import chat, decontaminate, frames, language, line_dedup, near_duplicates, neighbours, packing, substrings, surrogates, token_file
 from changeflow.llm.frames import components, work_path
 from changeflow.llm.tokens import Encoder, tokenizer_path
 
@@ -167,6 +167,21 @@ def test_repeated_strings_equal_brute_force(docs, no_docs, texts):
     assert substrings.cut_repeats(no_docs).count() == 0
 
 
+def test_long_copies_are_not_sorted_string_by_string(spark, monkeypatch):
+    text, written = prose(6, 2000), []
+
+    def saved(df, name):
+        df = frames.saved(df, name)
+        written.extend(df.select(F.length(c).alias("n")) for c, kind in df.dtypes if kind == "binary")
+        return df
+
+    monkeypatch.setattr(substrings, "saved", saved)
+    copies = spark.createDataFrame([(k, f"{prose(10 + k, 20)} {text} {prose(50 + k, 20)}") for k in range(20)], "doc_id long, text string")
+    kept = {r.doc_id: len(r.kept) for r in substrings.cut_repeats(copies).collect()}
+    assert kept[0] > len(text) and max(kept[k] for k in range(1, 20)) < 500
+    assert sum(df.agg(F.sum("n")).first()[0] or 0 for df in written) < 5 * len(text)
+
+
 def test_columns_of_any_name_stay(spark):
     block = "one two three four five six seven eight nine"
     df = spark.createDataFrame([(1, block, "x", 1, "p"), (2, f"new\n{block}", "y", 2, "q")], "doc_id long, text string, _id string, _cut int, `a.b` string")
