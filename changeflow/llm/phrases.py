@@ -172,15 +172,22 @@ def _located(texts: DataFrame, frequent, least: int, key_bits: int) -> DataFrame
     return saved(found.where(F.col("n") >= least).select("key", "n", "other", "at.*"), "located-runs")
 
 
+def _holders(texts: DataFrame, located: DataFrame) -> DataFrame:
+    """The texts in which runs were located, with these ``runs``. Of equal texts there is one, however many
+    copies the table holds."""
+    wanted = located.groupBy("text_id").agg(F.collect_list(F.struct("key", "check", "n", "place", "width")).alias("runs"))
+    return texts.join(located.select("text_id").distinct(), "text_id", "left_semi").distinct().join(wanted, "text_id")
+
+
 def _read(texts: DataFrame, located: DataFrame, key_bits: int) -> DataFrame:
     """``lang, phrase, n`` of located runs, read from the texts at their places. A text whose id another
     text shares is told apart by the fingerprints."""
-    wanted = located.groupBy("text_id").agg(F.collect_list(F.struct("key", "check", "n", "place", "width")).alias("runs"))
 
     def run(batches):
         done: set[int] = set()
         for batch in batches:
-            for row in batch.to_pylist():
+            for one in (batch.slice(k, 1) for k in range(len(batch))):  # as Python objects, runs take many times their size
+                row = one.to_pylist()[0]
                 if row["text_id"] in done:
                     continue
                 text = row["text"].encode("utf-8", "surrogatepass").translate(LOWER)
@@ -204,7 +211,7 @@ def _read(texts: DataFrame, located: DataFrame, key_bits: int) -> DataFrame:
                     done.add(row["text_id"])
                 yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())]))
 
-    return texts.join(wanted, "text_id").mapInArrow(run, "lang string, phrase string, n long").dropDuplicates(["lang", "phrase"])
+    return _holders(texts, located).mapInArrow(run, "lang string, phrase string, n long").dropDuplicates(["lang", "phrase"])
 
 
 def _recounted(texts: DataFrame, keys: DataFrame, least: int, key_bits: int) -> DataFrame:

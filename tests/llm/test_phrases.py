@@ -54,5 +54,22 @@ def test_scores_may_pass_64_bits(spark):
     assert exact == 1000 * 3000000007 * 9000000000011 // (3000000011 * 3000000013)
 
 
+def test_copied_texts_are_read_once(spark, monkeypatch):
+    read = []
+
+    def join(self, other, *args):
+        joined = plain_join(self, other, *args)
+        if {"text", "runs"} <= set(joined.columns):
+            read.append(joined)
+        return joined
+
+    kind = type(spark.range(1))
+    plain_join = kind.join
+    monkeypatch.setattr(kind, "join", join)
+    found = collocations(spark.createDataFrame([("x", "one two three")] * 200, "lang string, text string"), 100).collect()
+    assert [(r.phrase, r.a) for r in found] == [("one two three", 200)]
+    assert [df.count() for df in read] == [1]
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
