@@ -7,10 +7,9 @@ bring candidates together; a joint likelihood of the registers estimates their s
 clear misses; the full shingle sets then decide.
 
 Documents with equal shingle sets are one class and take part once, so large groups of copies cost
-nothing more. Within a key's group each member first meets one centre. In groups that still hold
-several components, only members outside the largest one look for partners, comparing sketches block
-by block inside tasks; the best partners are confirmed first, so that few pairs are left when the rest
-follow and no link can be missing.
+nothing more. Within a key's group each member first meets one centre. Members that share a centre but
+not a component then compare their full sets block by block inside tasks. A task hands over only links
+that join two components, so what leaves it grows with the number of members, not of pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.frames import components, map_batches, saved, table
+from changeflow.llm.frames import bitmap, components, in_bitmap, map_batches, saved, table
 from changeflow.llm.shingles import mix, shingle_sets
 from changeflow.session import ship_package
 
@@ -31,10 +30,8 @@ REGISTERS = BAND_ROWS * BANDS
 SPACING, RATE = 1.1, 20.0
 #: An estimate this far below the threshold (4 standard errors) rules a pair out.
 ESTIMATE_MARGIN = 0.1
-#: Members of one group that a task compares with the group's outsiders.
-BLOCK_ROWS = 2000
-#: Partners that each outsider has confirmed before all others follow.
-FIRST_PARTNERS = 3
+#: Shingles of a centre's members, and of those outside its largest component, that one task compares.
+BLOCK_SHINGLES = 300_000
 
 
 def sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -100,49 +97,74 @@ def _likely(pairs: DataFrame, sketched: DataFrame, floor: float) -> DataFrame:
     return map_batches(both, "a long, b long, similarity double", make).where(F.col("similarity") >= floor)
 
 
-def _apart(members: DataFrame, sketched: DataFrame, found: DataFrame, percent: int, most: int | None) -> DataFrame:
-    """Pairs ``a, b`` of one group but different components whose sketches allow a link.
+def _bands(sketched: DataFrame, repeated: np.ndarray | None = None) -> DataFrame:
+    """``id, band`` for each band of each sketch; with ``repeated``, only for keys in that bitmap."""
+    flags = None if repeated is None else sketched.sparkSession.sparkContext.broadcast(repeated)
 
-    ``most`` keeps each outsider's most similar partners of a block only; ``None`` keeps all.
-    """
-    placed = members.join(found, F.col("id") == F.col("node"), "left").select(
-        "band", "place", "id", F.coalesce("component", "id").alias("component"))
-    groups = (placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
-              .agg(F.max(F.struct("n", "component")).getField("component").alias("main"),
-                   F.ceil(F.sum("n") / BLOCK_ROWS).cast("int").alias("blocks"), F.count("*").alias("parts")).where("parts > 1"))
-    home = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    outside = F.col("component") != F.col("main")
-    blocks = F.when(outside, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(home))
-    rows = (placed.join(groups, "band").select("band", "place", "id", "component", outside.alias("outside"), home.alias("home"),
-                                               F.explode(blocks).alias("block"))
-            .join(sketched, "id").select("band", "block", "place", "id", "component", "outside",
-                                         (F.col("home") == F.col("block")).alias("home"), "n_shingles", "registers"))
-    ship_package(members.sparkSession)
-    least = percent / 100
+    def make():
+        def split(batch):
+            parts = np.zeros((len(batch), BANDS, 8), np.uint8)
+            parts[:, :, :BAND_ROWS] = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, BANDS, BAND_ROWS)
+            parts[:, :, BAND_ROWS] = np.arange(BANDS)
+            ids, band = np.repeat(batch.column(0).to_numpy(), BANDS), mix(parts.view(np.uint64).reshape(-1))
+            if flags is not None:
+                shared = in_bitmap(flags.value, band)
+                ids, band = ids[shared], band[shared]
+            return {"id": ids, "band": band.view(np.int64)}
+        return split
+
+    return map_batches(sketched.select("id", "registers"), "id long, band long", make)
+
+
+def _joining(near: DataFrame, sketched: DataFrame, found: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between members of one centre that ``found`` has in different components.
+
+    Members outside a centre's largest component are compared with all of its members. Of the links
+    between two components a task returns one."""
+    placed = near.join(sketched.select("id", "n_shingles"), "id").join(found, F.col("id") == F.col("node"), "left").select(
+        "centre", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    groups = (placed.groupBy("centre", "component").agg(F.sum("n_shingles").alias("size")).groupBy("centre")
+              .agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("parts")).where("parts > 1")
+              .select("centre", F.col("main.component").alias("main"), F.ceil(F.col("size") / BLOCK_SHINGLES).alias("blocks"),
+                      F.ceil((F.col("size") - F.col("main.size")) / BLOCK_SHINGLES).alias("outer_blocks")))
+    # Every block of outsiders meets every block of members.
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    each = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    member = F.transform(each("outer_blocks"), lambda o: F.struct(o.alias("outer"), block("blocks").alias("block"), F.lit(False).alias("asks")))
+    outsider = F.transform(each("blocks"), lambda b: F.struct(block("outer_blocks").alias("outer"), b.alias("block"), F.lit(True).alias("asks")))
+    meetings = F.when(F.col("component") == F.col("main"), member).otherwise(F.concat(member, outsider))
+    rows = saved(placed.join(groups, "centre").select("centre", "id", "component", F.explode(meetings).alias("at"))
+                 .select("centre", "id", "component", "at.*"), "meetings")
+    ship_package(near.sparkSession)
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, component, n = (group[c].to_numpy() for c in ("id", "component", "n_shingles"))
-        outside, home = (group[c].to_numpy() for c in ("outside", "home"))
-        registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        place, pairs = group["place"][0].as_py(), []
-        for x in np.flatnonzero(outside):
-            near = np.minimum(n, n[x]) >= least * np.maximum(n, n[x])
-            y = np.flatnonzero(home & (component != component[x]) & (~outside | (ids > ids[x])) & near)
-            same = registers[y] == registers[x]
-            # Far too few equal registers spare the estimate; pairs that share an earlier band meet there.
-            close = np.count_nonzero(same, axis=1) >= (least - 2 * ESTIMATE_MARGIN) * REGISTERS
-            y, same = y[close], same[close, : place * BAND_ROWS]
-            y = y[~same.reshape(len(y), place, BAND_ROWS).all(axis=2).any(axis=1)]
-            if len(y):
-                likely = joint_similarity(registers[y], np.broadcast_to(registers[x], (len(y), REGISTERS)), n[y].astype(float), np.full(len(y), float(n[x])))
-                best = np.argsort(-likely, kind="stable")[:most]
-                y = y[best[likely[best] >= least - ESTIMATE_MARGIN]]
-                pairs.append(np.stack([np.minimum(ids[y], ids[x]), np.maximum(ids[y], ids[x])]))
-        a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-        return pa.table([a, b], schema=schema)
-
-    return rows.groupBy("band", "block").applyInArrow(compare, "a long, b long").distinct()
+        asks = group["asks"].to_numpy()
+        members, outsiders = group.filter(pa.array(~asks)), group.filter(pa.array(asks))
+        sets = shingle_sets(members["text"].to_pylist(), width)
+        n = np.array([len(s) for s in sets], np.int64)
+        owner = np.repeat(np.arange(len(sets)), n)
+        # The greatest value stands last, so that every shingle has a place among the known ones.
+        known, code = np.unique(np.concatenate([*sets, np.full(1, 2**64 - 1, np.uint64)]), return_inverse=True)
+        ids, component, own = members["id"].to_numpy(), members["component"].to_numpy().copy(), outsiders["component"].to_numpy().copy()
+        links = []
+        for x, (node, shingles) in enumerate(zip(outsiders["id"].to_pylist(), shingle_sets(outsiders["text"].to_pylist(), width))):
+            if not (component != own[x]).any():
+                continue
+            held = np.zeros(len(known), bool)
+            at = np.searchsorted(known, shingles)
+            held[at[known[at] == shingles]] = True
+            shared = np.bincount(owner[held[code[:-1]]], minlength=len(n))
+            y = np.flatnonzero((component != own[x]) & (shared > 0) & (100 * shared >= percent * (n + len(shingles) - shared)))
+            joined, first = np.unique(component[y], return_index=True)
+            links += [(node, other) for other in ids[y[first]]]
+            for of in (component, own):
+                of[np.isin(of, joined)] = own[x]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), schema=schema)
+
+    return (rows.join(_texts_of(docs, rows.select(F.col("id").alias("doc_id"))), F.col("id") == F.col("doc_id"))
+            .select("centre", "outer", "block", "id", "component", "asks", "text")
+            .groupBy("centre", "outer", "block").applyInArrow(compare, "a long, b long"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -181,28 +203,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     classes = linkable.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("id"))
     sketched = saved(classes.select("id").join(linkable.withColumnRenamed("doc_id", "id"), "id").dropDuplicates(["id"])
                      .select("id", "n_shingles", "registers"), "classes")
-    bands = sketched.select("id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
-        i, F.substring("registers", i * BAND_ROWS + 1, F.lit(BAND_ROWS))))).alias("place", "band"))
-    groups = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(bands.join(groups, "band"), "bands")
+    groups = saved(_bands(sketched).groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "groups")
+    members = saved(_bands(sketched, bitmap(groups.select("band"))).join(groups, "band"), "bands")
     # A group's centre is its member with the most company over all bands: the text others stem from.
     company = members.groupBy("id").agg(F.sum("n").alias("company"))
     centres = members.join(company, "id").groupBy("band").agg(F.max(F.struct("company", "id")).getField("id").alias("centre"))
+    near = saved(members.join(centres, "band").where("id <> centre").select("centre", "id").distinct(), "near")
 
-    floor = percent / 100 - ESTIMATE_MARGIN
-    stars = (members.join(centres, "band").where("id <> centre").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b"))
-             .distinct())
-    likely = saved(_likely(stars, sketched, floor), "candidates")
-    links = saved(_confirmed(likely, _texts_of(docs, likely), width, percent), "pairs")
-    found = components(links)
-
-    # Centres have met all of their group.
-    others = saved(members.join(centres, "band").where("id <> centre").select("band", "place", "id"), "bands")
-    tried = likely.select("a", "b")
-    for most in (FIRST_PARTNERS, None):
-        rest = saved(_apart(others, sketched, found, percent, most).join(tried, ["a", "b"], "left_anti"), "candidates")
-        links = links.union(saved(_confirmed(rest, _texts_of(docs, rest), width, percent), "pairs"))
-        found, tried = components(links), tried.union(rest)
+    stars = near.select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
+    likely = saved(_likely(stars, sketched, percent / 100 - ESTIMATE_MARGIN), "candidates")
+    ends = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    links = saved(_confirmed(likely, _texts_of(docs, ends), width, percent), "pairs")
+    found = components(links.union(saved(_joining(near, sketched, components(links), docs, width, percent), "pairs")))
 
     joined = (classes.join(found, F.col("id") == F.col("node"), "left")
               .select("key_a", "key_b", F.coalesce("component", "id").alias("component")))
@@ -212,9 +224,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
-def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return saved(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, text`` of these documents. A bitmap of their ids keeps nearly all other texts out of the join's shuffle."""
+    key = F.xxhash64("doc_id").alias("key")
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(ids.select(key).distinct()))
+
+    def make():
+        def pick(batch):
+            keep = pa.array(in_bitmap(wanted.value, batch.column(2).to_numpy().view(np.uint64)))
+            return {"doc_id": batch.column(0).filter(keep), "text": batch.column(1).filter(keep)}
+        return pick
+
+    some = map_batches(docs.select("doc_id", "text", key), "doc_id long, text string", make)
+    return saved(some.join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

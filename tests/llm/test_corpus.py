@@ -137,6 +137,33 @@ def test_near_duplicates_equal_brute_force(spark, texts, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("block", [300_000, 4_000])  # with 4,000 shingles a group takes several tasks each way
+def test_groups_just_below_the_threshold_make_few_pairs(spark, monkeypatch, block):
+    base, draw, written = prose(7, 400).split(), random.Random(5), []
+    some = {}
+    for k in range(60):  # any two of these share about three quarters of their shingles
+        copy = list(base)
+        for place in draw.sample(range(0, 400, 5), 7):
+            copy[place] = f"edit{k}"
+        some[k] = " ".join(copy)
+    some |= {100 + k: some[k] + " end" for k in range(0, 60, 7)}
+
+    def saved(df, name):
+        df = frames.saved(df, name)
+        if df.columns[:2] == ["a", "b"]:
+            written.append(df)
+        return df
+
+    monkeypatch.setattr(near_duplicates, "saved", saved)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block, raising=False)
+    sets = {k: shingles(t, 4) for k, t in some.items()}
+    links = [(a, b) for a in some for b in some if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(some.items()), "doc_id long, text string"), 4)
+    expected = {tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert {(r.doc_id, r.component_id) for r in got.collect()} == expected | {(k, k) for k in some if k not in dict(expected)}
+    assert sum(df.count() for df in written) < 10 * len(some)
+
+
 def test_sketches_merge_and_estimate():
     values = np.random.default_rng(4).integers(0, 2**63, 3000, np.uint64)
     a, b = values[:2000], values[400:2400]
