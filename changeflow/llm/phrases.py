@@ -3,18 +3,17 @@
 Every run of words has a fingerprint, taken from prefix polynomials as Rabin and Karp do: one running
 sum over the bytes gives the hash of any word, one over the words the hash of any run. A run can only
 be frequent if all shorter runs inside it are, so fingerprints are counted in passes: words, pairs of
-frequent words, three words made of frequent pairs, and then all runs made of those. The last shuffle
-carries, with each fingerprint, where one occurrence stands. Only the text of frequent runs is then read, at that place.
+frequent words, and three to five words made of frequent pairs. Each count names a text that holds the run,
+and the words of frequent runs are then read from these texts alone. So a task hands a run over once, in its pass.
 
-Two runs with one fingerprint can't spoil a count: a second, independent fingerprint tells them apart,
-and those few runs are counted once more by their text.
+Two runs with one fingerprint can't spoil a count: a second, independent fingerprint tells them apart.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,9 @@ KIND[[*b".,;:!?", *range(10, 14)]] = END
 PIECE_END, WORD = re.compile(rb"[.,;:!?\n-\r]"), re.compile(rb"[^ \t]+")
 #: Bytes that are hashed at once, and fingerprints that are counted at once, in a task.
 BLOCK, COUNTED = 1 << 19, 1 << 21
-LONGEST, PASSES = 5, 3
+#: The widths of the runs that are counted together.
+PASSES = range(0, 2), range(2, 3), range(3, 6)
+LONGEST = 5
 
 
 class Runs:
@@ -61,11 +62,16 @@ class Runs:
         last = len(self.begins) - max(width, 1) + 1
         return np.flatnonzero(self.piece[:last] == self.piece[len(self.begins) - last:]) if last > 0 else np.zeros(0, np.int64)
 
-    def keys(self, starts: np.ndarray, width: int, which: int = 0) -> np.ndarray:
-        """The first or second fingerprint of the runs of ``width`` words at ``starts``."""
-        sums = self.sums[which]
-        found = mix((sums[starts + width] - sums[starts]) * _power(BASE_INVERSE, len(sums))[starts] + self.seed[starts] + np.uint64(width))
-        return found if which else found & self.mask
+    def _fingerprints(self, sums: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+        return mix((sums[starts + width] - sums[starts]) * _power(BASE_INVERSE, len(sums))[starts] + self.seed[starts] + np.uint64(width))
+
+    def keys(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """The fingerprints of the runs of ``width`` words at ``starts``."""
+        return self._fingerprints(self.sums[0], starts, width) & self.mask
+
+    def checks(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """Second fingerprints of the same runs, of 32 bits."""
+        return (self._fingerprints(self.sums[1], starts, width) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
     def possible(self, width: int, frequent: np.ndarray | None, inner: int) -> np.ndarray:
         """The starts of the runs of which every ``inner`` words in a row are in ``frequent``."""
@@ -78,33 +84,33 @@ class Runs:
         return starts[np.logical_and.reduce([known[starts + i] for i in range(width - inner + 1)])]
 
 
-def _parts(text: bytes) -> Iterator[tuple[int, bytes]]:
-    """Parts of about ``BLOCK`` bytes and their places. Only ends of pieces are cut, so the memory that a
+def _parts(text: bytes) -> Iterator[bytes]:
+    """Parts of about ``BLOCK`` bytes. Only ends of pieces are cut, so the memory that a
     task needs grows with the longest piece, not with the longest text."""
     at = 0
     while len(text) - at > BLOCK and (end := PIECE_END.search(text, at + BLOCK)):
-        yield at, text[at : end.end()]
+        yield text[at : end.end()]
         at = end.end()
-    yield at, text[at:]
+    yield text[at:]
 
 
 def _seed(lang: str) -> int:
     return int.from_bytes(lang.encode("utf-8", "surrogatepass")[:4096], "little") * BASE % 2**64
 
 
-def _runs(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[tuple[Runs, np.ndarray, np.ndarray, list[str], list[bytes]]]:
-    """``id, lang, text`` batches as blocks: their runs, each part's text id and place, languages and texts."""
+def _runs(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[tuple[Runs, np.ndarray, list[str], list[bytes]]]:
+    """``id, lang, text`` batches as blocks: their runs, and each part's text id, language and text."""
     block: list[tuple] = []
     size = 0
 
     def done():
-        ids, langs, places, texts = zip(*block)
-        return Runs(list(texts), np.array([_seed(x) for x in langs], np.uint64), key_bits), np.array(ids), np.array(places), langs, texts
+        ids, langs, texts = zip(*block)
+        return Runs(list(texts), np.array([_seed(x) for x in langs], np.uint64), key_bits), np.array(ids, np.int32), langs, texts
 
     for batch in batches:
         for text_id, lang, text in zip(batch.column(0), batch.column(1), batch.column(2)):
-            for place, part in _parts(text.as_py().encode("utf-8", "surrogatepass").translate(LOWER)):
-                block.append((text_id.as_py(), lang.as_py(), place, part))
+            for part in _parts(text.as_py().encode("utf-8", "surrogatepass").translate(LOWER)):
+                block.append((text_id.as_py(), lang.as_py(), part))
                 size += len(part)
                 if size >= BLOCK:
                     yield done()
@@ -113,125 +119,78 @@ def _runs(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[tuple[Ru
         yield done()
 
 
-def _counted(texts: DataFrame, width: int, frequent, least: int, key_bits: int) -> DataFrame:
-    """Fingerprints of the runs of ``width`` words that may occur ``least`` times or more."""
+def _grouped(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal runs stand together, and where each group begins. Runs that share only the first
+    fingerprint may lie mixed, in several groups each."""
+    order = np.argsort(keys)
+    keys, checks = keys[order], checks[order]
+    return order, np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])]))
+
+
+def _counted(texts: DataFrame, widths: range, frequent, least: int, key_bits: int) -> DataFrame:
+    """Runs of these ``widths`` with ``least`` occurrences or more: ``key, check, n`` and a text that holds one.
+
+    Inside them, all runs that are one word shorter than the shortest of ``widths`` are in ``frequent``."""
     def run(batches):
         flags, held, size = frequent and frequent.value, [], 0
 
         def counts():
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
-
-        for runs, *_ in _runs(batches, key_bits):
-            held.append(runs.keys(runs.possible(width, flags, width - 1), width))
-            size += len(held[-1])
+            keys, checks, ids = (np.concatenate(column) for column in zip(*held))
+            order, first = _grouped(keys, checks)
+            one = order[first]
+            return pa.RecordBatch.from_pydict({
+                "key": keys[one].view(np.int64), "check": checks[one], "n": np.diff(first, append=len(keys)), "text_id": ids[one]})
+
+        for runs, ids, *_ in _runs(batches, key_bits):
+            for width in widths:
+                starts = runs.possible(width, flags, widths[0] - 1 if frequent else 0)
+                held.append((runs.keys(starts, width), runs.checks(starts, width), ids[runs.text[starts]]))
+                size += len(starts)
             if size > COUNTED:
                 yield counts()
                 held, size = [], 0
         if held:
             yield counts()
 
-    counted = texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return saved(counted.where(F.col("n") >= least).select("key"), "frequent-runs")
-
+    counted = texts.mapInArrow(run, "key long, check int, n long, text_id int").groupBy("key", "check").agg(
+        F.sum("n").alias("n"), F.min("text_id").alias("text_id"))
+    return saved(counted.where(F.col("n") >= least), "frequent-runs")
 
-def _located(texts: DataFrame, frequent, least: int, key_bits: int) -> DataFrame:
-    """Frequent runs of up to ``LONGEST`` words: ``key, n, width``, the least and greatest second fingerprint
-    and the place of one occurrence. The run of no words occurs once with every word."""
-    def merged(held):
-        """One row for each pair of fingerprints."""
-        rows = {name: np.concatenate([h[name] for h in held]) for name in held[0]}
-        order = np.lexsort((rows["check"], rows["key"]))
-        key, check = rows["key"][order], rows["check"][order]
-        first = np.flatnonzero(np.concatenate([np.ones(min(len(key), 1), bool), (key[1:] != key[:-1]) | (check[1:] != check[:-1])]))
-        return {name: values[order[first]] for name, values in rows.items()} | {
-            "n": np.add.reduceat(rows["n"][order], first) if len(first) else rows["n"]}
 
-    def run(batches):
-        flags, held, size = frequent.value, [], 0
-        for runs, ids, places, *_ in _runs(batches, key_bits):
-            for width in range(LONGEST + 1):
-                word = runs.possible(width, flags, min(width, PASSES))
-                text = runs.text[word]
-                held.append(merged([{
-                    "key": runs.keys(word, width).view(np.int64), "n": np.ones(len(word), np.int64), "check": runs.keys(word, width, 1).view(np.int64),
-                    "width": np.full(len(word), width, np.int32), "text_id": ids[text], "place": places[text] + runs.begins[word] - runs.text_begins[text]}]))
-                size += len(held[-1]["n"])
-            if size > COUNTED // 2:
-                held = [merged(held)]
-                size = len(held[0]["n"])
-                if size > COUNTED // 3:
-                    yield pa.RecordBatch.from_pydict(held[0])
-                    held, size = [], 0
-        if held:
-            yield pa.RecordBatch.from_pydict(merged(held))
-
-    rows = texts.mapInArrow(run, "key long, n long, check long, width int, text_id long, place long")
-    found = rows.groupBy("key").agg(F.sum("n").alias("n"), F.max("check").alias("other"),
-                                    F.min(F.struct("check", "text_id", "place", "width")).alias("at"))
-    return saved(found.where(F.col("n") >= least).select("key", "n", "other", "at.*"), "located-runs")
-
-
-def _holders(texts: DataFrame, located: DataFrame) -> DataFrame:
-    """The texts in which runs were located, with these ``runs``. Of equal texts there is one, however many
+def _holders(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """The texts that were named for some runs, with these ``runs``. Of equal texts there is one, however many
     copies the table holds."""
-    wanted = located.groupBy("text_id").agg(F.collect_list(F.struct("key", "check", "n", "place", "width")).alias("runs"))
-    return texts.join(located.select("text_id").distinct(), "text_id", "left_semi").distinct().join(wanted, "text_id")
+    wanted = found.groupBy("text_id").agg(F.collect_list(F.struct("key", "check", "n")).alias("runs"))
+    return texts.join(found.select("text_id").distinct(), "text_id", "left_semi").distinct().join(wanted, "text_id").select(
+        "text_id", "lang", "text", "runs")
 
 
-def _read(texts: DataFrame, located: DataFrame, key_bits: int) -> DataFrame:
-    """``lang, phrase, n`` of located runs, read from the texts at their places. A text whose id another
-    text shares is told apart by the fingerprints."""
+def _read(texts: DataFrame, found: DataFrame, key_bits: int) -> DataFrame:
+    """``lang, phrase, n`` of counted runs, read from the texts named for them. Where texts share an id, each
+    gives the runs that it holds."""
 
     def run(batches):
-        done: set[int] = set()
         for batch in batches:
-            for one in (batch.slice(k, 1) for k in range(len(batch))):  # as Python objects, runs take many times their size
-                row = one.to_pylist()[0]
-                if row["text_id"] in done:
-                    continue
-                text = row["text"].encode("utf-8", "surrogatepass").translate(LOWER)
-                phrases = []
-                for at in row["runs"]:
-                    words = WORD.finditer(text, at["place"])
-                    piece = [PIECE_END.split(next(words, [b""])[0])[0] for _ in range(at["width"])]
-                    phrases.append(b" ".join(piece))
-                runs = Runs(phrases, np.full(len(phrases), _seed(row["lang"]), np.uint64), key_bits)
-                first = np.append(np.searchsorted(runs.text, np.arange(len(phrases))), 0)
+            keys, checks, counts = (column.to_numpy() for column in batch.column(3).flatten().flatten())
+            wanted = dict(zip(zip(keys.tolist(), checks.tolist()), counts.tolist()))
+            keys = np.unique(keys.view(np.uint64))
+            for runs, _, langs, parts in _runs(iter([batch]), key_bits):
                 out: dict[str, list] = {"lang": [], "phrase": [], "n": []}
-                for i, (at, phrase) in enumerate(zip(row["runs"], phrases)):
-                    if at["width"]:
-                        start = first[i : i + 1]
-                        if start[0] + at["width"] >= len(runs.sums[0]) or any(
-                                runs.keys(start, at["width"], k).view(np.int64)[0] != at[name] for k, name in enumerate(("key", "check"))):
-                            continue
-                    for name, value in zip(out, (row["lang"], phrase.decode("utf-8", "surrogatepass"), at["n"])):
-                        out[name].append(value)
-                if len(out["n"]) == len(phrases):
-                    done.add(row["text_id"])
+                for width in range(LONGEST + 1):
+                    starts = runs.starts(width)
+                    starts = starts[np.isin(runs.keys(starts, width), keys)]
+                    order, first = _grouped(runs.keys(starts, width), runs.checks(starts, width))
+                    starts = starts[order[first]]
+                    for i, key, check in zip(starts.tolist(), runs.keys(starts, width).view(np.int64).tolist(), runs.checks(starts, width).tolist()):
+                        if (n := wanted.pop((key, check), None)) is not None:
+                            text = runs.text[i]
+                            words = WORD.finditer(parts[text], runs.begins[i] - runs.text_begins[text])
+                            phrase = b" ".join(PIECE_END.split(next(words)[0])[0] for _ in range(width))
+                            for name, value in zip(out, (langs[text], phrase.decode("utf-8", "surrogatepass"), n)):
+                                out[name].append(value)
                 yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())]))
 
-    return _holders(texts, located).mapInArrow(run, "lang string, phrase string, n long").dropDuplicates(["lang", "phrase"])
-
-
-def _recounted(texts: DataFrame, keys: DataFrame, least: int, key_bits: int) -> DataFrame:
-    """``lang, phrase, n`` of the runs with these fingerprints, counted by their text."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap(keys))
-
-    def run(batches):
-        for runs, ids, places, langs, parts in _runs(batches, key_bits):
-            counts: Counter = Counter()
-            for width in range(LONGEST + 1):
-                starts = runs.starts(width)
-                for i in starts[in_bitmap(shared.value, runs.keys(starts, width))]:
-                    text = runs.text[i]
-                    words = WORD.finditer(parts[text], runs.begins[i] - runs.text_begins[text])
-                    counts[langs[text], b" ".join(PIECE_END.split(next(words)[0])[0] for _ in range(width))] += 1
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([k[0] for k in counts], pa.string()),
-                "phrase": pa.array([k[1].decode("utf-8", "surrogatepass") for k in counts], pa.string()), "n": pa.array(counts.values(), pa.int64())})
-
-    return texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return _holders(texts, found).mapInArrow(run, "lang string, phrase string, n long").dropDuplicates(["lang", "phrase"])
 
 
 def frequent_runs(docs: DataFrame, least: int = 100, key_bits: int = 64) -> DataFrame:
@@ -241,18 +200,13 @@ def frequent_runs(docs: DataFrame, least: int = 100, key_bits: int = 64) -> Data
     empty phrase counts all words. A null ``lang`` counts as ``und``; null texts have no words."""
     ship_package(docs.sparkSession)
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").select(
-        F.xxhash64("lang", "text").alias("text_id"), "lang", "text")
-    frequent, flags = None, None
-    for width in range(1, PASSES + 1):
-        found = bitmap(_counted(texts, width, frequent, least, key_bits))
-        flags = found if flags is None else flags | found
-        frequent = docs.sparkSession.sparkContext.broadcast(flags)
-    located = _located(texts, frequent, least, key_bits)
-    clear, mixed = located.where("check = other"), located.where("check <> other").select("key")
-    found = _read(texts, clear, key_bits)
-    if not mixed.isEmpty():
-        found = found.union(_recounted(texts, mixed, least, key_bits)).dropDuplicates(["lang", "phrase"])
-    return saved(found, "frequent-phrases")
+        F.hash("lang", "text").alias("text_id"), "lang", "text")
+    found, frequent = [], None
+    for widths in PASSES:
+        if found:
+            frequent = docs.sparkSession.sparkContext.broadcast(bitmap(found[-1]))
+        found.append(_counted(texts, widths, frequent, least, key_bits))
+    return saved(_read(texts, reduce(DataFrame.union, found), key_bits), "frequent-phrases")
 
 
 def collocations(docs: DataFrame, least: int = 100, most: int = 2000, key_bits: int = 64) -> DataFrame:

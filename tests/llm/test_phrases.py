@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from functools import reduce
 
 import pytest
+from pyspark.sql import functions as F
 
 from changeflow.llm.phrases import collocations
 
@@ -71,5 +73,23 @@ def test_copied_texts_are_read_once(spark, monkeypatch):
     assert [df.count() for df in read] == [1]
 
 
+def test_a_task_hands_a_run_over_once(spark, monkeypatch):
+    handed = []
+
+    def map_in_arrow(self, run, schema, *args):
+        made = plain_map(self, run, schema, *args)
+        if "key" in made.columns:
+            handed.append(made.select("key", F.spark_partition_id().alias("task")))
+        return made
+
+    kind = type(spark.range(1))
+    plain_map = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", map_in_arrow)
+    docs = spark.createDataFrame([("x", "one two three four five six")] * 200, "lang string, text string").repartition(4)
+    assert collocations(docs, 100).count() == 2
+    rows = reduce(kind.union, handed).groupBy("key", "task").count()
+    assert rows.agg(F.max("count")).first()[0] == 1
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
